@@ -32,7 +32,9 @@ def tag_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-LEADERBOARD_ORDER = [F.col("like_count").desc_nulls_last(), F.col("search_tag").asc_nulls_first()]
+def leaderboard_order() -> list:
+    """Likes descending with NULL last, then tag ascending."""
+    return [F.col("like_count").desc_nulls_last(), F.col("search_tag").asc_nulls_first()]
 
 
 def tag_leaderboard(daily: DataFrame, k: int | None = 20) -> DataFrame:
@@ -42,9 +44,9 @@ def tag_leaderboard(daily: DataFrame, k: int | None = 20) -> DataFrame:
     """
     totals = tag_totals(daily)
     ranked = (
-        first_n(totals, LEADERBOARD_ORDER, k, "position")
+        first_n(totals, leaderboard_order(), k, "position")
         if k is not None
-        else rank_all(totals, LEADERBOARD_ORDER, "position")
+        else rank_all(totals, leaderboard_order(), "position")
     )
     return ranked.select(
         F.col("position").cast("int"), "search_tag", "post_count", "retweet_count", "like_count"

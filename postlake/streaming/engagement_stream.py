@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from postlake.operators.engagement import LEADERBOARD_ORDER
+from postlake.operators.engagement import leaderboard_order
 from postlake.operators.silver import daily_engagement
 from postlake.schemas import POST, POST_COLUMNS
 from postlake.sources.parquet import append_or_create, read_table_or_empty
@@ -46,7 +46,7 @@ def leaderboard_of(totals: DataFrame, k: int = 20) -> DataFrame:
     """Rank tag totals by likes (NULL last), ties by tag; the first ``k`` with positions."""
     from postlake.operators.ranking import first_n
 
-    ranked = first_n(totals, LEADERBOARD_ORDER, k, "position")
+    ranked = first_n(totals, leaderboard_order(), k, "position")
     return ranked.select(F.col("position").cast("int"), "search_tag", "post_count", "retweet_count", "like_count")
 
 

@@ -21,6 +21,7 @@ from postlake.operators import (
     gold,
     graph,
     hashtags,
+    learning,
     posts,
     quality,
     search,
@@ -313,3 +314,14 @@ def conversation_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_thread_depth(spark: SparkSession, root: str) -> DataFrame:
     return graph.reply_thread_depth(lake.post_archive(spark, root))
+
+
+# Learned
+
+
+def retweet_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.retweet_classifier(_silver(spark, root))
+
+
+def language_inference(spark: SparkSession, root: str) -> DataFrame:
+    return learning.language_inference(lake.post_archive(spark, root))

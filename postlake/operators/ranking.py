@@ -90,7 +90,10 @@ def number_rows(
 ) -> DataFrame:
     """``row_number()`` within each group of ``by`` along ``order``, for groups of any size.
 
-    Group keys are compared null-safely, so a NULL key forms one group.
+    Group keys are compared null-safely, so a NULL key forms one group. The
+    input must be deterministic (no ``rand()``): the numbering and the offset
+    table then read one and the same range exchange, which adaptive execution
+    computes once and reuses.
     """
     by = list(by)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -206,3 +206,38 @@ def test_incremental_merge_equals_full_rebuild(spark, work, order):
     assert merged == full
     daily = sorted(map(tuple, refine.read_daily(spark, work).collect()), key=repr)
     assert daily == sorted(map(tuple, daily_engagement(dedupe_posts(bronze)).collect()), key=repr)
+
+
+def test_single_jsonl_batch_ingest(spark, work, tmp_path):
+    # One good line, one truncated line and a blank line, made up for the test.
+    batch = tmp_path / "alpha-posts.json"
+    batch.write_text('{"id": 7, "date": "2024-12-02T01:00:00-03:00", "user": {"username": "ana"}}\n{"id": 8, "da\n\n')
+    empty = tmp_path / "gamma-posts.json"
+    empty.write_text("")
+    stamp = dt.datetime(2025, 2, 10, 15, 4, 5)
+    assert ingest.ingest_jsonl(spark, str(batch), "alpha", "2024-12-01", "2025-01-01", stamp, work, run_id=1)
+    assert ingest.ingest_jsonl(spark, str(batch), "alpha", "2024-12-01", "2025-01-01", stamp, work, run_id=1) is None
+    ingest.ingest_jsonl(spark, str(empty), "gamma", "2024-12-01", None, stamp, work)
+    rows = sorted(((r.post_id, r.username, r.search_tag, r.day) for r in ingest.read_bronze(spark, work).collect()), key=repr)
+    assert rows == sorted([(7, "ana", "alpha", 2), (None, None, "alpha", None)], key=repr)
+    log = sorted((tuple(r) for r in ingest.read_log_report(spark, work).collect()), key=repr)
+    assert log == [
+        ("alpha", "2024-12-01", "2025-01-01", "2025_02_10-03:04:05_PM", 2),
+        ("gamma", "2024-12-01", None, "2025_02_10-03:04:05_PM", 0),
+    ]
+    with pytest.raises(ValueError):
+        ingest.ingest_jsonl(spark, str(batch), "#alpha", None, None, stamp, work)
+
+
+def test_raw_posts_project_to_bronze(spark):
+    from postlake.operators.bronze import raw_to_bronze
+    from postlake.schemas import POST_COLUMNS, RAW_POST
+
+    raw = spark.createDataFrame(
+        [(1, "2024-12-02T01:00:00-03:00", "olá", "pt", ["a"], 3, 4, "App", ("ana", "Ana", None, 5, 6)), (2,) + (None,) * 8],
+        RAW_POST,
+    )
+    rows = {r.post_id: r for r in raw_to_bronze(raw, "Tag").collect()}
+    assert raw_to_bronze(raw, "Tag").columns == POST_COLUMNS
+    assert (rows[1].year, rows[1].day, rows[1].display_name, rows[1].friends_count, rows[1].search_tag) == (2024, 2, "Ana", 6, "Tag")
+    assert (rows[2].username, rows[2].search_tag) == (None, "Tag")

@@ -241,3 +241,18 @@ def test_raw_posts_project_to_bronze(spark):
     assert raw_to_bronze(raw, "Tag").columns == POST_COLUMNS
     assert (rows[1].year, rows[1].day, rows[1].display_name, rows[1].friends_count, rows[1].search_tag) == (2024, 2, "Ana", 6, "Tag")
     assert (rows[2].username, rows[2].search_tag) == (None, "Tag")
+
+
+def test_merge_leaves_untouched_partition_files_alone(spark, work):
+    old = spark.createDataFrame([_post(tag="a", pid=1, date="2024-12-01T10:00:00+00:00"), _post(tag="b", pid=2)], POST)
+    refine.merge_into_silver(spark, old, work)
+    root = refine.silver_path(work).removeprefix("file:")
+
+    def files(tag):
+        folder = f"{root}/search_tag={tag}/year=2024/month=12/day=1"
+        return {(f, os.stat(f"{folder}/{f}").st_mtime_ns) for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    before = files("b")
+    refine.merge_into_silver(spark, spark.createDataFrame([_post(tag="a", pid=3, date="2024-12-01T11:00:00+00:00")], POST), work)
+    assert files("b") == before
+    assert refine.read_silver(spark, work).count() == 3

@@ -113,3 +113,23 @@ def user_renames(bronze: DataFrame) -> DataFrame:
         .withColumn("name_count", F.size("display_names").cast("bigint"))
         .where(F.col("name_count") >= 2)
     )
+
+
+def user_name_history(bronze: DataFrame) -> DataFrame:
+    """Per author and display name: first and last post day seen under it, distinct posts and rows.
+
+    Dates the renames behind the user dimension's one row per (username,
+    display name). Rows without a username are left out; a NULL display name
+    is its own value.
+    """
+    return (
+        bronze.where(F.col("username").isNotNull())
+        .withColumn("_day", post_day("posted_at_raw"))
+        .groupBy("username", "display_name")
+        .agg(
+            F.min("_day").alias("first_day"),
+            F.max("_day").alias("last_day"),
+            F.count_distinct("post_id").alias("posts"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )

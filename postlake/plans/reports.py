@@ -273,6 +273,10 @@ def user_renames(spark: SparkSession, root: str) -> DataFrame:
     return posts.user_renames(lake.bronze_posts(spark, root))
 
 
+def user_name_history(spark: SparkSession, root: str) -> DataFrame:
+    return posts.user_name_history(lake.bronze_posts(spark, root))
+
+
 def hashtag_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_daily_mentions(lake.bronze_posts(spark, root))
 

@@ -51,6 +51,20 @@ def audit_from_tables(spark, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def audit_from_daily(spark, bronze: DataFrame, daily: DataFrame) -> DataFrame:
+    """The duplicate audit row from bronze and the daily table built from silver.
+
+    Daily post counts sum to the silver rows, so silver is not scanned again.
+    """
+    total = bronze.agg(F.count(F.lit(1))).scalar()
+    distinct = daily.agg(F.coalesce(F.sum("post_count"), F.lit(0)).cast("bigint")).scalar()
+    return spark.range(1).select(
+        total.alias("total_rows"),
+        distinct.alias("distinct_rows"),
+        (total > distinct).alias("has_duplicates"),
+    )
+
+
 def daily_engagement(silver: DataFrame) -> DataFrame:
     """Per searched tag and day of silver: rows, retweet sum and like sum.
 

@@ -119,38 +119,41 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
 def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
     """Run every given fetch run's search over the archive in one job.
 
-    Each archive row is exploded once per distinct lower-cased hashtag and
-    equi-joined to the runs on the lower-cased tag, so the archive is scanned
-    once for all runs. Window and language are tested after the join; the
-    per-run cap is applied by a salted top-k (exact), and the survivors are
-    numbered per run by range partitioning, so neither a hot tag nor an
-    uncapped run lands in one task. Output: ``run_id``, ``rank`` and the
-    archive columns.
+    The window test is a range join, made an equi-join: each run is expanded
+    into the days of its window (a feed run's open window ends at the
+    archive's last day), each archive row into its distinct lower-cased
+    hashtags, and the two meet on (tag, day). The join therefore emits only
+    true matches, never every post of a hot tag for every run of it; the
+    archive is scanned once for all runs, and the language test follows the
+    join. The per-run cap is applied by a salted top-k (exact) and the
+    survivors are numbered per run by range partitioning, so neither a hot
+    tag nor an uncapped run lands in one task. Output: ``run_id``, ``rank``
+    and the archive columns.
     """
+    a = (
+        _with_row_hash(archive)
+        .select(
+            "*",
+            F.explode(lower_tag_set("hashtags")).alias("_tag"),
+            F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd").alias("_day"),
+        )
+        .where(F.col("_day").isNotNull())
+    )
+    last_day = archive.agg(F.max(F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd"))).scalar()
+    since = F.try_to_date("since_date", "yyyy-MM-dd")
+    is_search = F.col("mode") == F.lit("search")
+    end = F.when(is_search, F.date_sub(F.try_to_date("until_date", "yyyy-MM-dd"), 1)).otherwise(last_day)
+    days = F.when(since <= end, F.sequence(since, end, F.expr("INTERVAL 1 DAY")))
     r = runs.select(
         F.col("run_id"),
         F.lower("search_tag").alias("_tag"),
-        F.col("since_date").alias("_since"),
-        F.col("until_date").alias("_until"),
-        F.col("lang").alias("_run_lang"),
-        F.col("mode").alias("_mode"),
+        F.when(is_search, F.col("lang")).alias("_run_lang"),
+        is_search.alias("_is_search"),
         F.when(F.col("max_rows") > 0, F.col("max_rows")).alias("_cap"),
+        F.explode(days).alias("_day"),
     )
-    a = _with_row_hash(archive).select(
-        "*",
-        F.explode(lower_tag_set("hashtags")).alias("_tag"),
-        F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd").alias("_day"),
-    ).where(F.col("_day").isNotNull())
-    is_search = F.col("_mode") == F.lit("search")
-    matched = a.join(r, "_tag").where(
-        (F.col("_day") >= F.try_to_date("_since", "yyyy-MM-dd"))
-        & (
-            ~is_search
-            | (
-                (F.col("_day") < F.try_to_date("_until", "yyyy-MM-dd"))
-                & (F.col("lang") == F.col("_run_lang"))
-            )
-        )
+    matched = a.join(r, ["_tag", "_day"]).where(
+        ~F.col("_is_search") | (F.col("lang") == F.col("_run_lang"))
     )
     order = newest_first()
     pruned = prune_to_top_n(matched, ["run_id"], order, F.col("_cap"))

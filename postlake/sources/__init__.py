@@ -13,6 +13,7 @@ from postlake.sources.parquet import (
     overwrite_sorted,
     overwrite_table,
     read_partitioned,
+    read_partitioned_or_empty,
     read_table,
     read_table_or_empty,
     write_daily_partitioned,
@@ -30,6 +31,7 @@ __all__ = [
     "read_lake_table",
     "read_landed_lines",
     "read_partitioned",
+    "read_partitioned_or_empty",
     "read_posts_jsonl",
     "read_table",
     "read_table_or_empty",

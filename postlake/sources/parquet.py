@@ -81,6 +81,10 @@ def _write_partitioned(df: DataFrame, path: str, partitions: list[str], dynamic:
     )
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in ((err.getCondition() or "") + str(err))
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a flat table, or return no rows of ``schema`` if nothing was written yet.
 
@@ -89,6 +93,16 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(getattr(err, "getCondition", lambda: "")() or err):
+        if not _missing(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_partitioned`, or no rows of ``schema`` if nothing was written yet."""
+    try:
+        return read_partitioned(spark, path, schema)
+    except AnalysisException as err:
+        if not _missing(err):
             raise
         return spark.createDataFrame([], schema)

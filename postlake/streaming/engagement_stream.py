@@ -26,6 +26,15 @@ from postlake.schemas import POST, POST_COLUMNS
 from postlake.sources.parquet import append_or_create, read_table_or_empty
 
 CURRENT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+LEADERBOARD = T.StructType(
+    [
+        T.StructField("position", T.IntegerType()),
+        T.StructField("search_tag", T.StringType()),
+        T.StructField("post_count", T.LongType()),
+        T.StructField("retweet_count", T.LongType()),
+        T.StructField("like_count", T.LongType()),
+    ]
+)
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

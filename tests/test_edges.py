@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlake.functions import run_stamp
 from postlake.operators import engagement, search

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlake.functions import run_stamp
 from postlake.operators import engagement, search
@@ -255,3 +256,36 @@ def test_merge_leaves_untouched_partition_files_alone(spark, work):
     refine.merge_into_silver(spark, spark.createDataFrame([_post(tag="a", pid=3, date="2024-12-01T11:00:00+00:00")], POST), work)
     assert files("b") == before
     assert refine.read_silver(spark, work).count() == 3
+
+
+def test_ingest_cancelled_mid_write_resumes_exactly_once(spark, work, lake):
+    import threading
+    import time
+
+    from postlake.sources import lake as lake_tables
+
+    runs = lake_tables.fetch_runs(spark, lake)
+    lines = lake_tables.landing_lines(spark, lake)
+    errors = []
+
+    def first_start():
+        spark.sparkContext.setJobGroup("stopped-ingest", "ingest stopped part-way", interruptOnCancel=True)
+        try:
+            ingest.ingest_runs(spark, runs, lines, work)
+        except Exception as err:
+            errors.append(err)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    worker = threading.Thread(target=first_start)
+    worker.start()
+    time.sleep(1.5)
+    spark.sparkContext.cancelJobGroup("stopped-ingest")
+    worker.join()
+    ingest.ingest_runs(spark, runs, lines, work)
+    ledger = ingest.run_ledger(spark, runs, work)
+    expected = (
+        lines.where(~F.col("line").rlike(r"^\s*$")).groupBy("run_id").count().withColumnRenamed("count", "expected")
+    )
+    checked = ledger.join(expected, "run_id", "left").fillna({"expected": 0})
+    assert checked.where((F.col("bronze_rows") != F.col("expected")) | (F.col("log_rows") != 1)).count() == 0

@@ -13,7 +13,7 @@ different rows that share date and id, while exact repeats stay interchangeable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import day_window, has_hashtag, is_valid_tag, lower_tag_set, post_instant
@@ -67,18 +67,44 @@ def filter_trailing_days(archive: DataFrame, run_date: str, days: int = 30) -> D
     return filter_date_range(archive, since, run_date)
 
 
+def _recent_enough(posts: DataFrame, n: int) -> DataFrame:
+    """Rows that can be among the ``n`` newest: those at or after the cutoff hour.
+
+    An hourly count of instants (one small row per hour) gives the latest
+    hour H with at least ``n`` rows at or after it; the ``n`` newest rows all
+    lie in hours from H on, so every other row is dropped before the top-k.
+    Without such an hour (fewer than ``n`` readable instants) nothing is dropped.
+    This keeps the top-k's final merge to about ``n`` rows instead of ``n``
+    per input partition.
+    """
+    instant = post_instant("date")
+    hours = (
+        posts.where(instant.isNotNull())
+        .groupBy(F.date_trunc("hour", instant).alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    newer = Window.orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cutoff = (
+        hours.withColumn("_at_or_after", F.sum("_n").over(newer))
+        .where(F.col("_at_or_after") >= F.lit(n))
+        .agg(F.max("_hour"))
+        .scalar()
+    )
+    return posts.where(cutoff.isNull() | (instant >= cutoff))
+
+
 def cap_results(posts: DataFrame, max_rows: int | None, with_rank: bool = True) -> DataFrame:
     """At most ``max_rows`` rows, the newest, ties by larger id; ``rank`` numbers them.
 
-    ``None`` or ``0`` means no cap: every row is ranked. A positive cap runs as
-    a distributed top-k that never sorts the whole input.
+    ``None`` or ``0`` means no cap: every row is ranked. A positive cap prunes
+    by an hourly histogram, then runs a distributed top-k that never sorts the
+    whole input.
     """
-    hashed = _with_row_hash(posts)
     order = newest_first()
     if max_rows:
-        ranked = first_n(hashed, order, max_rows)
+        ranked = first_n(_with_row_hash(_recent_enough(posts, max_rows)), order, max_rows)
     else:
-        ranked = rank_all(hashed, order)
+        ranked = rank_all(_with_row_hash(posts), order)
     out = ranked.drop("_row_hash")
     if not with_rank:
         return out.drop("rank")

@@ -168,3 +168,32 @@ def test_dedupe_is_idempotent_and_order_free(spark):
     shuffled = sorted(map(tuple, dedupe_posts(df.orderBy(F.rand(5))).collect()), key=repr)
     assert once == twice == shuffled
     assert len(once) == 10
+
+
+@SLOW
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 5), st.integers(0, 59), st.sampled_from(["+00:00", "-03:00", "bad"])),
+        min_size=1,
+        max_size=40,
+    ),
+    st.integers(1, 45),
+)
+def test_capped_search_keeps_the_newest(spark, stamps, n):
+    import datetime as dt
+
+    from postlake.operators.search import cap_results
+
+    rows, instants = [], {}
+    for i, (hour, minute, offset) in enumerate(stamps, 1):
+        date = "n/a" if offset == "bad" else f"2024-12-01T{hour:02d}:{minute:02d}:00{offset}"
+        rows.append((i, date, "x", "pt", ["m"], 0, 0, 0, 0, i, None, "App", None))
+        if offset != "bad":
+            local = dt.datetime(2024, 12, 1, hour, minute)
+            instants[i] = local + (dt.timedelta(hours=3) if offset == "-03:00" else dt.timedelta())
+    def newest(i):
+        return (i not in instants, -instants[i].timestamp() if i in instants else 0, -i)
+
+    expected = sorted(range(1, len(rows) + 1), key=newest)[:n]
+    got = [r.id for r in cap_results(spark.createDataFrame(rows, ARCHIVE_POST), n).orderBy("rank").collect()]
+    assert got == expected

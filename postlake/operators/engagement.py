@@ -63,6 +63,15 @@ def engagement_by_source_family(silver: DataFrame) -> DataFrame:
     )
 
 
+def source_label_variants(silver: DataFrame) -> DataFrame:
+    """Per raw client label (exact text, NULL included): its family and the silver rows carrying it."""
+    return (
+        silver.groupBy("source_label")
+        .agg(F.count(F.lit(1)).alias("post_count"))
+        .select("source_label", source_family(normalize_source("source_label")).alias("source_family"), "post_count")
+    )
+
+
 def fact_by_retweet_class(silver: DataFrame) -> DataFrame:
     """Per searched tag and retweet class: rows, likes and likes per counted row."""
     return (

@@ -183,6 +183,10 @@ def engagement_by_source_family(spark: SparkSession, root: str) -> DataFrame:
     return engagement.engagement_by_source_family(_silver(spark, root))
 
 
+def source_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.source_label_variants(_silver(spark, root))
+
+
 def fact_by_retweet_class(spark: SparkSession, root: str) -> DataFrame:
     return engagement.fact_by_retweet_class(_silver(spark, root))
 

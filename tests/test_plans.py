@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -48,3 +49,17 @@ def test_no_python_evaluation(spark, small_lake, capsys, name):
         pytest.skip("iterative: its plan is built round by round")
     plan = _plan(getattr(reports, name)(spark, small_lake), capsys)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_cross_or_nested_loop_joins(spark, small_lake, capsys, name):
+    if name in {"hashtag_components", "reply_thread_depth"}:
+        pytest.skip("iterative: its plan is built round by round")
+    plan = _plan(getattr(reports, name)(spark, small_lake), capsys)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_batch_search_joins_on_tag_and_day(spark, small_lake, capsys):
+    plan = _plan(reports.search_runs_batch(spark, small_lake), capsys)
+    assert "NestedLoopJoin" not in plan
+    assert re.search(r"Left keys \[2\]: \[_tag#\d+, _day#\d+\]", plan)

@@ -77,7 +77,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, out: st
             F.count_if(~is_blank("line")).alias("rows"),
             F.max("line_no").cast("bigint").alias("max_line_no"),
         ).withColumn("ingest_attempt", F.lit(attempt))
-        append_or_create(progress, progress_path(out))
+        append_or_create(progress.coalesce(1), progress_path(out))
     finally:
         lines.unpersist()
     append_or_create(spark.range(1).select(F.lit(attempt).alias("ingest_attempt")), commits_path(out))
@@ -113,7 +113,7 @@ def log_completed_runs(spark: SparkSession, runs: DataFrame, out: str) -> None:
     log = ingest_log_rows(complete, seen.select("run_id", "row_count")).withColumn(
         "ingest_attempt", F.lit("stream")
     )
-    append_or_create(log.select(*ingest.STORED_LOG.fieldNames()), ingest.log_path(out))
+    ingest.commit_log_rows(log.select(*ingest.STORED_LOG.fieldNames()), out)
 
 
 def log_runs_without_lines(spark: SparkSession, runs: DataFrame, out: str) -> None:
@@ -123,7 +123,7 @@ def log_runs_without_lines(spark: SparkSession, runs: DataFrame, out: str) -> No
     empty = accepted_runs(runs).join(progress, "run_id", "left_anti").join(logged, "run_id", "left_anti")
     no_rows = spark.createDataFrame([], "run_id BIGINT, row_count BIGINT")
     log = ingest_log_rows(empty, no_rows).withColumn("ingest_attempt", F.lit("stream"))
-    append_or_create(log.select(*ingest.STORED_LOG.fieldNames()), ingest.log_path(out))
+    ingest.commit_log_rows(log.select(*ingest.STORED_LOG.fieldNames()), out)
 
 
 def start_landing_stream(

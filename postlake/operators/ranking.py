@@ -11,10 +11,10 @@ many tasks:
   contained in the union of its sub-groups' top ``n``, so a second, small
   window over the survivors gives the exact ranks.
 * :func:`number_rows` numbers every row of every group. It range-partitions
-  the rows on (group, order), numbers rows inside each (range, group) block
-  and adds the number of the group's rows in earlier ranges. Blocks are at
-  most one range partition in size, and the offset table has one row per
-  (group, range) pair.
+  the rows on (group, order), stores that assignment once, numbers rows
+  inside each (range, group) block and adds the number of the group's rows
+  in earlier ranges. Blocks are at most one range partition in size, and the
+  offset table has one row per (group, range) pair.
 """
 
 from __future__ import annotations
@@ -91,14 +91,17 @@ def number_rows(
     """``row_number()`` within each group of ``by`` along ``order``, for groups of any size.
 
     Group keys are compared null-safely, so a NULL key forms one group. The
-    input must be deterministic (no ``rand()``): the numbering and the offset
-    table then read one and the same range exchange, which adaptive execution
-    computes once and reuses.
+    range assignment is checkpointed before it is used twice: range bounds
+    come from sampling the input, and two evaluations of the same plan may
+    sample differently laid-out partitions, so both the numbering and the
+    offset table must read one stored assignment.
     """
     by = list(by)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in by], *order).withColumn(
-        "_range", F.spark_partition_id()
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(c) for c in by], *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", *by).orderBy(*order))

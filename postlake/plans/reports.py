@@ -180,46 +180,57 @@ def tag_leaderboard(spark: SparkSession, root: str, k: int | None = 20) -> DataF
 
 
 def engagement_by_source_family(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, retweets and likes per typed tag and client family."""
     return engagement.engagement_by_source_family(_silver(spark, root))
 
 
 def source_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw client label: its family and the silver rows carrying it."""
     return engagement.source_label_variants(_silver(spark, root))
 
 
 def fact_by_retweet_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag and retweet class: rows, likes and likes per counted row."""
     return engagement.fact_by_retweet_class(_silver(spark, root))
 
 
 def retweet_share_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag: rows, rows retweeted at least once, and their share."""
     return engagement.retweet_share_by_tag(_silver(spark, root))
 
 
 def language_mix_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag and language: rows and their share of the tag."""
     return engagement.language_mix_by_tag(_silver(spark, root))
 
 
 def tag_share_of_voice(spark: SparkSession, root: str) -> DataFrame:
+    """Per post day and typed tag: rows and their share of the day."""
     return engagement.tag_share_of_voice(_silver(spark, root))
 
 
 def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag and local hour: rows and likes."""
     return engagement.hourly_activity(_silver(spark, root))
 
 
 def daily_engagement_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag, a gap-free daily series of rows and likes from first to last day."""
     return engagement.daily_engagement_filled(_silver(spark, root))
 
 
 def rolling_7day_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag and observed day: that day's likes and the seven-day total."""
     return engagement.rolling_7day_likes(_silver(spark, root))
 
 
 def daily_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    """For each post day, the three typed tags with the most likes."""
     return engagement.daily_top_tags(_silver(spark, root))
 
 
 def weekly_tag_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag and week: likes, the previous week's likes and the change."""
     return engagement.weekly_tag_growth(_silver(spark, root))
 
 
@@ -227,22 +238,27 @@ def weekly_tag_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension of silver: each observed day with its parts."""
     return gold.dim_date(_silver(spark, root))
 
 
 def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    """The user dimension of silver, sorted by username and display name."""
     return gold.sorted_users(gold.dim_user(_silver(spark, root)))
 
 
 def dim_source(spark: SparkSession, root: str) -> DataFrame:
+    """The client dimension of silver, sorted by label."""
     return gold.sorted_sources(gold.dim_source(_silver(spark, root)))
 
 
 def user_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per username: display names and peak counts over all of them."""
     return gold.user_peaks(_silver(spark, root))
 
 
 def fact_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with the author's peak followers and the client family."""
     return gold.fact_enriched(_silver(spark, root))
 
 
@@ -250,62 +266,77 @@ def fact_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_peak_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per post: observations, typed tags, peak counts and first day."""
     return posts.post_peak_engagement(_silver(spark, root))
 
 
 def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Posts fetched again under the same tag with a different like count."""
     return posts.refetch_changes(_silver(spark, root))
 
 
 def cross_tag_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts fetched under more than one typed tag."""
     return posts.cross_tag_posts(lake.bronze_posts(spark, root))
 
 
 def top_posts_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag, the ten posts with the highest peak likes."""
     return posts.top_posts_by_tag(lake.bronze_posts(spark, root))
 
 
 def top_users_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag, the ten authors with the most likes."""
     return posts.top_users_by_tag(_silver(spark, root))
 
 
 def user_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: posts, first and last day, active days and typed tags."""
     return posts.user_activity_span(lake.bronze_posts(spark, root))
 
 
 def user_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Authors seen under more than one display name."""
     return posts.user_renames(lake.bronze_posts(spark, root))
 
 
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and display name: first and last day seen, posts and rows."""
     return posts.user_name_history(lake.bronze_posts(spark, root))
 
 
 def hashtag_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag and day: distinct posts mentioning it."""
     return hashtags.hashtag_daily_mentions(lake.bronze_posts(spark, root))
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of hashtags: distinct posts carrying both."""
     return hashtags.hashtag_cooccurrence(lake.bronze_posts(spark, root))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags on at least 1% of distinct posts, with their post counts."""
     return hashtags.approx_top_hashtags(lake.bronze_posts(spark, root))
 
 
 def hashtag_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag: its co-occurrence cluster (smallest member) and the cluster size."""
     return graph.hashtag_components(lake.bronze_posts(spark, root))
 
 
 def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of posts whose word sets are at least 90% alike, with exact similarity."""
     return similarity.near_duplicate_posts(lake.bronze_posts(spark, root))
 
 
 def approx_distinct_users_per_tag_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per typed tag and day."""
     return sketches.approx_distinct_users_per_tag_day(lake.bronze_posts(spark, root))
 
 
 def approx_like_quantiles_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes per typed tag."""
     return sketches.approx_like_quantiles_by_tag(_silver(spark, root))
 
 
@@ -313,14 +344,17 @@ def approx_like_quantiles_by_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_peak_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived post: rows stored, distinct versions and peak engagement."""
     return ops_archive.archive_peak_posts(lake.post_archive(spark, root))
 
 
 def conversation_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per conversation: distinct posts, replies and summed peak likes."""
     return ops_archive.conversation_engagement(lake.post_archive(spark, root))
 
 
 def reply_thread_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived post: the root of its reply chain and its depth."""
     return graph.reply_thread_depth(lake.post_archive(spark, root))
 
 
@@ -328,8 +362,10 @@ def reply_thread_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retweet_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of being retweeted for held-out labelled silver rows."""
     return learning.retweet_classifier(_silver(spark, root))
 
 
 def language_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of held-out and unlabelled archive posts."""
     return learning.language_inference(lake.post_archive(spark, root))

@@ -72,12 +72,17 @@ def _publisher(spark: SparkSession, result: str, shape=None):
 
 
 def read_result(spark: SparkSession, result: str, schema: T.StructType) -> DataFrame:
-    """The latest published result under ``result``."""
+    """The latest published result under ``result``.
+
+    Results are stored as ``batch=<id>`` partitions; the partition filter on
+    the latest recorded batch id prunes every older one.
+    """
     current = read_table_or_empty(spark, f"{result}/_current", CURRENT)
-    latest = current.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not latest:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[0]["path"])
+    latest = current.agg(F.max("batch_id")).scalar()
+    published = read_table_or_empty(
+        spark, result, T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    )
+    return published.where(F.col("batch") == latest).select(*schema.fieldNames())
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool) -> StreamingQuery:

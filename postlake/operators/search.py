@@ -142,8 +142,8 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
     return runs.where(is_valid_tag("search_tag"))
 
 
-def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
-    """Run every given fetch run's search over the archive in one job.
+def match_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every (run, archive row) match of the given runs, before any cap.
 
     The window test is a range join, made an equi-join: each run is expanded
     into the days of its window (a feed run's open window ends at the
@@ -151,10 +151,7 @@ def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
     hashtags, and the two meet on (tag, day). The join therefore emits only
     true matches, never every post of a hot tag for every run of it; the
     archive is scanned once for all runs, and the language test follows the
-    join. The per-run cap is applied by a salted top-k (exact) and the
-    survivors are numbered per run by range partitioning, so neither a hot
-    tag nor an uncapped run lands in one task. Output: ``run_id``, ``rank``
-    and the archive columns.
+    join. Rows carry the run's cap in ``_cap`` (NULL for none).
     """
     a = (
         _with_row_hash(archive)
@@ -178,9 +175,18 @@ def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
         F.when(F.col("max_rows") > 0, F.col("max_rows")).alias("_cap"),
         F.explode(days).alias("_day"),
     )
-    matched = a.join(r, ["_tag", "_day"]).where(
-        ~F.col("_is_search") | (F.col("lang") == F.col("_run_lang"))
-    )
+    return a.join(r, ["_tag", "_day"]).where(~F.col("_is_search") | (F.col("lang") == F.col("_run_lang")))
+
+
+def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Run every given fetch run's search over the archive in one job.
+
+    Matches come from :func:`match_runs`. The per-run cap is applied by a
+    salted top-k (exact) and the survivors are numbered per run by range
+    partitioning, so neither a hot tag nor an uncapped run lands in one task.
+    Output: ``run_id``, ``rank`` and the archive columns.
+    """
+    matched = match_runs(runs, archive)
     order = newest_first()
     pruned = prune_to_top_n(matched, ["run_id"], order, F.col("_cap"))
     ranked = number_rows(pruned, ["run_id"], order)

@@ -133,3 +133,30 @@ def user_name_history(bronze: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
+
+
+def tag_author_concentration(silver: DataFrame) -> DataFrame:
+    """Per typed tag: authors, total likes, the top author's likes and their share of the total.
+
+    NULL likes count as 0 and rows without a username are left out; the
+    share is NULL when the tag has no likes. A share near 1 means one account
+    drives the tag. Per-author sums are combined map-side, and the per-tag
+    step reads one row per author, so a hot tag never gathers its posts.
+    """
+    per_author = (
+        silver.where(F.col("username").isNotNull())
+        .groupBy("search_tag", "username")
+        .agg(F.coalesce(F.sum("like_count"), F.lit(0)).cast("bigint").alias("_likes"))
+    )
+    return (
+        per_author.groupBy("search_tag")
+        .agg(
+            F.count(F.lit(1)).alias("authors"),
+            F.sum("_likes").cast("bigint").alias("like_count"),
+            F.max("_likes").alias("top_author_likes"),
+        )
+        .withColumn(
+            "top_author_share",
+            F.when(F.col("like_count") > 0, F.col("top_author_likes") / F.col("like_count")),
+        )
+    )

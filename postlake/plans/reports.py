@@ -290,6 +290,11 @@ def top_users_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return posts.top_users_by_tag(_silver(spark, root))
 
 
+def tag_author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed tag: authors, likes and the share of likes earned by its top author."""
+    return posts.tag_author_concentration(_silver(spark, root))
+
+
 def user_activity_span(spark: SparkSession, root: str) -> DataFrame:
     """Per author: posts, first and last day, active days and typed tags."""
     return posts.user_activity_span(lake.bronze_posts(spark, root))

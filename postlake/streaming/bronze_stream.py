@@ -8,13 +8,13 @@ same folder and no line is lost or stored twice. After the folder is
 written, the batch appends a commit row; bronze readers see only committed
 attempts.
 
-A run's log row is appended once all of its lines are in. Lines of a run are
-numbered 1..n; the per-run progress table records, per batch, how many lines
-arrived, how many of them were not blank (the bronze rows written) and the
-highest line number. A run counts as complete when its line count equals its
-highest line number, i.e. no line below it is missing; the logged row count
-is the sum of its bronze rows, so the log always agrees with bronze. Runs
-that landed no line at all are logged when the landing is closed.
+A run's log row is appended once all of its lines are in, which the lines
+themselves cannot tell (a run's last lines may arrive in any later batch).
+Each batch therefore records per-run progress (lines seen, bronze rows
+written) and :func:`close_landing`, called when the landing of a set of runs
+is closed, logs every accepted run not logged yet with its committed bronze
+row count, 0 for a run that landed nothing. The log thus always agrees with
+bronze, and closing twice logs nothing twice.
 """
 
 from __future__ import annotations
@@ -81,11 +81,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, out: st
     finally:
         lines.unpersist()
     append_or_create(spark.range(1).select(F.lit(attempt).alias("ingest_attempt")), commits_path(out))
-    log_completed_runs(spark, runs, out)
 
 
 def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
-    """Per run: lines, bronze rows and highest line number over committed batches.
+    """Per run: lines and bronze rows over committed batches.
 
     A replayed batch writes the same progress rows again under the same
     attempt; they are counted once.
@@ -95,34 +94,19 @@ def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
     return (
         progress.join(committed, "ingest_attempt", "left_semi")
         .groupBy("run_id")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("rows").alias("row_count"),
-            F.max("max_line_no").alias("max_line_no"),
-        )
+        .agg(F.sum("lines").alias("lines"), F.sum("rows").alias("row_count"))
     )
 
 
-def log_completed_runs(spark: SparkSession, runs: DataFrame, out: str) -> None:
-    """Append a log row for every accepted run whose lines are all in and that is not logged yet."""
-    seen = _committed_progress(spark, out).where(F.col("lines") == F.col("max_line_no"))
-    logged = ingest.read_log(spark, out).select("run_id")
-    complete = accepted_runs(runs).join(seen.select("run_id"), "run_id", "left_semi").join(
-        logged, "run_id", "left_anti"
-    )
-    log = ingest_log_rows(complete, seen.select("run_id", "row_count")).withColumn(
-        "ingest_attempt", F.lit("stream")
-    )
-    ingest.commit_log_rows(log.select(*ingest.STORED_LOG.fieldNames()), out)
-
+def close_landing(spark: SparkSession, runs: DataFrame, out: str) -> None:
+    """Log every accepted run of ``runs`` that is not logged yet, once its lines are all in.
 
-def log_runs_without_lines(spark: SparkSession, runs: DataFrame, out: str) -> None:
-    """Log accepted runs that landed no line at all, once the landing is closed."""
+    The row count is the run's committed bronze rows (0 if it landed nothing).
+    """
     logged = ingest.read_log(spark, out).select("run_id")
-    progress = read_table_or_empty(spark, progress_path(out), PROGRESS).select("run_id")
-    empty = accepted_runs(runs).join(progress, "run_id", "left_anti").join(logged, "run_id", "left_anti")
-    no_rows = spark.createDataFrame([], "run_id BIGINT, row_count BIGINT")
-    log = ingest_log_rows(empty, no_rows).withColumn("ingest_attempt", F.lit("stream"))
+    pending = accepted_runs(runs).join(logged, "run_id", "left_anti")
+    counts = _committed_progress(spark, out).select("run_id", "row_count")
+    log = ingest_log_rows(pending, counts).withColumn("ingest_attempt", F.lit("stream"))
     ingest.commit_log_rows(log.select(*ingest.STORED_LOG.fieldNames()), out)
 
 

@@ -67,3 +67,8 @@ def test_batch_search_joins_on_tag_and_day(spark, small_lake, capsys):
     plan = _plan(matched, capsys)
     assert "NestedLoopJoin" not in plan
     assert re.search(r"Left keys \[2\]: \[_tag#\d+, _day#\d+\]", plan)
+
+
+def test_top_n_ranks_inside_salted_sub_groups(spark, small_lake, capsys):
+    plan = _plan(reports.top_users_by_tag(spark, small_lake), capsys)
+    assert re.search(r"hashpartitioning\(search_tag#\d+, _salt#\d+", plan)

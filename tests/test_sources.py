@@ -60,3 +60,15 @@ def test_missing_table_reads_as_empty(spark, work):
 def test_sql_over_named_frames(spark):
     a = spark.createDataFrame([(1,), (2,)], "x INT")
     assert sql_over_views(spark, "SELECT sum(x) AS s FROM {a}", a=a).first().s == 3
+
+
+def test_single_tag_run_goes_through_to_gold(spark, work, small_lake):
+    from postlake.plans import dag, gold, ingest
+    from postlake.sources.lake import post_archive
+
+    sizes = dag.run_for_tag(spark, post_archive(spark, small_lake), work, "marolada", "2025-01-15", 50, dt.datetime(2025, 1, 15, 3), 1)
+    got = {r.table_name: r.row_count for r in sizes.collect()}
+    assert got["ingest_log"] == 1 and 0 < got["bronze_posts"] <= 50
+    assert got["fact_posts"] == got["silver_posts"] == gold.read_gold(spark, work, "fact_posts").count()
+    log = ingest.read_log_report(spark, work).first()
+    assert (log.search_tag, log.since_date, log.until_date, log.run_stamp) == ("marolada", "2024-12-16", "2025-01-15", "2025_01_15-03:00:00_AM")

@@ -72,3 +72,18 @@ def test_single_tag_run_goes_through_to_gold(spark, work, small_lake):
     assert got["fact_posts"] == got["silver_posts"] == gold.read_gold(spark, work, "fact_posts").count()
     log = ingest.read_log_report(spark, work).first()
     assert (log.search_tag, log.since_date, log.until_date, log.run_stamp) == ("marolada", "2024-12-16", "2025-01-15", "2025_01_15-03:00:00_AM")
+
+
+def test_command_line_runs_a_named_report(spark, small_lake, work):
+    from postlake.__main__ import main, named_queries
+
+    assert {"tag_leaderboard", "refresh_silver", "search_runs_batch"} <= set(named_queries())
+    out = f"{work}/leaderboard"
+    assert main(["tag_leaderboard", small_lake, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports_leaderboard_rows(spark, small_lake)
+
+
+def reports_leaderboard_rows(spark, root):
+    from postlake.plans import reports
+
+    return reports.tag_leaderboard(spark, root).count()

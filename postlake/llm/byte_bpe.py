@@ -14,7 +14,7 @@ import base64
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,11 +25,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlake.llm.words import WordNumbers
+from postlake.llm.words import WordNumbers, slices
 
 # Contractions, words, numbers and symbols with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 150_000
 
 # A space next to other white space, or the character that marks where a text is cut.
 _IRREGULAR = re.compile(r" \s|\s |\0")
@@ -146,16 +146,16 @@ class ByteBpe:
         return ids
 
 
-class _Remembered:
-    """Token ids of the stretches seen so far, end to end in one array, and of their pre-tokens.
+class TokenMemory:
+    """Token ids of the stretches seen so far, end to end in one array.
 
     No pre-token reaches across a lone space that stands between other characters, except that it
-    may begin with it. A text is therefore cut there, and only new stretches meet the split pattern.
+    may begin with it. A text is therefore cut there, and ``encode_new`` sees only new stretches. A
+    text with other white space around its spaces is not cut.
     """
 
-    def __init__(self, bpe: ByteBpe) -> None:
-        self.bpe, self.split = bpe, regex.compile(bpe.pattern)
-        self.pieces: dict[str, bytes] = {}
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]) -> None:
+        self.encode_new = encode_new  # strings to their ids, as 32-bit integers end to end
         self._reset()
 
     def _reset(self) -> None:
@@ -163,13 +163,7 @@ class _Remembered:
         self.starts, self.ids, self.seen, self.used = np.zeros(1024, np.int64), np.zeros(4096, np.int32), 0, 0
 
     def _learn(self) -> None:
-        if len(self.pieces) > MOST_REMEMBERED:
-            self.pieces.clear()
-        cut = [self.split.findall(stretch) for stretch in self.numbers.new]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.pieces})
-        for piece, ids in zip(new, self.bpe.encode_pieces([piece.encode() for piece in new]), strict=True):
-            self.pieces[piece] = array("i", ids).tobytes()
-        found = [b"".join([self.pieces[piece] for piece in pieces]) for pieces in cut]
+        found = self.encode_new(self.numbers.new)
         ends = self.used + np.cumsum([len(ids) // 4 for ids in found])
         if self.seen + len(found) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros(len(self.starts) + len(found), np.int64)])
@@ -180,11 +174,11 @@ class _Remembered:
         self.seen, self.used, self.numbers.new = self.seen + len(found), int(ends[-1]), []
 
     def encode(self, text: str) -> np.ndarray:
+        if not text or _IRREGULAR.search(text):
+            return np.frombuffer(self.encode_new([text])[0], np.int32)
         if len(self.numbers) > MOST_REMEMBERED:
             self._reset()
-        stretches = [text] if _IRREGULAR.search(text) else text.replace(" ", "\0 ").split("\0")
-        if len(stretches) == 1 and text:
-            stretches = self.split.findall(text)
+        stretches = text.replace(" ", "\0 ").split("\0")
         numbers = np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches))
         if self.numbers.new:
             self._learn()
@@ -195,9 +189,28 @@ class _Remembered:
 
 
 @lru_cache(maxsize=1)
-def _remembered(bpe: ByteBpe) -> _Remembered:
+def _remembered(bpe: ByteBpe) -> TokenMemory:
     """What this worker remembers; it outlives the task, as workers serve many."""
-    return _Remembered(bpe)
+    split, known = regex.compile(bpe.pattern), {}
+
+    def encode_new(stretches: list[str]) -> list[bytes]:
+        if len(known) > MOST_REMEMBERED:
+            known.clear()
+        cut = [split.findall(stretch) for stretch in stretches]
+        new = list({piece for pieces in cut for piece in pieces if piece not in known})
+        for piece, ids in zip(new, bpe.encode_pieces([piece.encode() for piece in new]), strict=True):
+            known[piece] = array("i", ids).tobytes()
+        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+
+    return TokenMemory(encode_new)
+
+
+def token_arrays(memory: TokenMemory, texts: Iterator[pa.Array], end: list[int]) -> Iterator[pa.Array]:
+    """The ids of each text, followed by ``end``, as list arrays."""
+    for part in (part for column in texts for part in slices(column)):
+        found = [np.concatenate([memory.encode(text or ""), np.array(end, np.int32)]) for text in part]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+        yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
 
 
 def encode(bpe: ByteBpe, text: Column | str) -> Column:
@@ -205,11 +218,7 @@ def encode(bpe: ByteBpe, text: Column | str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        remembered = _remembered(bpe)
-        for column in texts:
-            found = [remembered.encode(text.as_py() or "") for text in column]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+        yield from token_arrays(_remembered(bpe), texts, [])
 
     return ids(F.col(text) if isinstance(text, str) else text)
 

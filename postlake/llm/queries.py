@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from postlake.llm.byte_bpe import ByteBpe, decode, encode
 from postlake.llm.decontamination import leaked_items, question_and_answer
 from postlake.llm.language import fit_language_model, predict_language
+from postlake.llm.language_model import score_texts
+from postlake.llm.licenses import find_licenses, license_templates
 from postlake.llm.near_duplicates import near_duplicate_groups
+from postlake.llm.neighbours import nearest_neighbours
+from postlake.llm.token_files import read_token_files, tokenize, write_token_files
 from postlake.llm.toxicity import fit_toxicity_model, toxicity
+from postlake.llm.url_filter import judge_urls, url_host, url_path
+from postlake.sources.lake import new_work_dir
+
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,6 +39,31 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The host and path of each page's URL, the rule of ``URL_RULES`` that fits it, and whether it may stay."""
+    judged = judge_urls(spark, URL_RULES, "url")
+    pages = _table(spark, root, "pages").select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), judged.alias("found"))
+    return pages.select("page_id", "host", "path", "found.rule", "found.verdict")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every row whose id is divisible by 20."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document."""
+    return find_licenses(_table(spark, root, "documents"), license_templates(spark))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document, by a model of six sevenths of them and by word frequencies."""
+    documents = _table(spark, root, "documents")
+    held_out = _fold(7) == 2
+    scores = score_texts(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of each document's token ids and of the bytes they decode to."""
     bpe = ByteBpe.load(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
@@ -75,3 +108,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), toxicity(model, "text").alias("score")).select(
         "*", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, as read back from newly written token files."""
+    work = new_work_dir(spark, "tokens")
+    ids = tokenize(_tokenizer_file("byte_bpe_50k.json"), "text", end=2)
+    _table(spark, root, "documents").select("doc_id", ids.alias("ids")).write.parquet(f"{work}/ids")
+    write_token_files(spark.read.parquet(f"{work}/ids"), f"{work}/files")
+    return read_token_files(spark, f"{work}/files").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -25,12 +25,12 @@ def word_pieces(text: bytes | None, size: int = 1 << 22) -> Iterator[list[bytes]
     yield text[start:].lower().split()
 
 
-def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[list[bytes | None]]:
-    """The values of a binary column in order, in lists of about ``size`` bytes."""
+def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[list]:
+    """The values of a binary or text column in order, in lists of about ``size`` bytes."""
     held, total = [], 0
     for value in column:
         held.append(value.as_py())
-        total += len(held[-1] or b"")
+        total += len(held[-1] or "")
         if total >= size:
             yield held
             held, total = [], 0
@@ -58,7 +58,7 @@ class WordValues:
     afresh once it holds ``most`` words, which bounds a worker's memory and changes no result.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], np.ndarray], most: int = 500_000) -> None:
+    def __init__(self, make: Callable[[list[bytes]], np.ndarray], most: int = 150_000) -> None:
         self.make, self.most = make, most
         self._reset()
 

@@ -29,7 +29,7 @@ from postlake.llm.words import WordNumbers, slices
 
 # Contractions, words, numbers and symbols with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 150_000
+MOST_REMEMBERED = 300_000
 
 # A space next to other white space, or the character that marks where a text is cut.
 _IRREGULAR = re.compile(r" \s|\s |\0")
@@ -156,10 +156,7 @@ class TokenMemory:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]) -> None:
         self.encode_new = encode_new  # strings to their ids, as 32-bit integers end to end
-        self._reset()
-
-    def _reset(self) -> None:
-        self.numbers = WordNumbers()
+        self.numbers = WordNumbers(MOST_REMEMBERED)
         self.starts, self.ids, self.seen, self.used = np.zeros(1024, np.int64), np.zeros(4096, np.int32), 0, 0
 
     def _learn(self) -> None:
@@ -171,13 +168,11 @@ class TokenMemory:
             self.ids = np.concatenate([self.ids, np.zeros(ends[-1], np.int32)])
         self.ids[self.used : ends[-1]] = np.frombuffer(b"".join(found), np.int32)
         self.starts[self.seen + 1 : self.seen + 1 + len(found)] = ends
-        self.seen, self.used, self.numbers.new = self.seen + len(found), int(ends[-1]), []
+        self.numbers.new = []
 
     def encode(self, text: str) -> np.ndarray:
         if not text or _IRREGULAR.search(text):
             return np.frombuffer(self.encode_new([text])[0], np.int32)
-        if len(self.numbers) > MOST_REMEMBERED:
-            self._reset()
         stretches = text.replace(" ", "\0 ").split("\0")
         numbers = np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches))
         if self.numbers.new:
@@ -185,6 +180,9 @@ class TokenMemory:
         starts = self.starts[numbers]
         lengths = self.starts[numbers + 1] - starts
         before = np.cumsum(lengths) - lengths
+        self.numbers.settle()
+        self.seen = self.numbers.next
+        self.used = int(self.starts[self.seen])
         return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
@@ -194,13 +192,14 @@ def _remembered(bpe: ByteBpe) -> TokenMemory:
     split, known = regex.compile(bpe.pattern), {}
 
     def encode_new(stretches: list[str]) -> list[bytes]:
-        if len(known) > MOST_REMEMBERED:
-            known.clear()
         cut = [split.findall(stretch) for stretch in stretches]
         new = list({piece for pieces in cut for piece in pieces if piece not in known})
         for piece, ids in zip(new, bpe.encode_pieces([piece.encode() for piece in new]), strict=True):
             known[piece] = array("i", ids).tobytes()
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+        found = [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+        for piece in new[max(0, MOST_REMEMBERED - (len(known) - len(new))) :]:
+            del known[piece]
+        return found
 
     return TokenMemory(encode_new)
 

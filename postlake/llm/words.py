@@ -39,31 +39,38 @@ def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[list]:
 
 
 class WordNumbers(dict):
-    """Numbers words from 0 in the order in which they first appear; ``new`` lists the unseen ones."""
+    """Numbers words from 0 in the order in which they first appear; ``new`` lists the unseen ones.
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[bytes] = []
+    Only the first ``most`` are kept, and as frequent words come early they cover most of a text.
+    Later ones get the numbers from ``most`` on, which are given out anew after ``settle``.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
+    def __init__(self, most: int) -> None:
+        super().__init__()
+        self.most, self.next = most, 0
+        self.new: list = []
+
+    def __missing__(self, word: bytes | str) -> int:
+        number = self.next
+        self.next += 1
+        if number < self.most:
+            self[word] = number
         self.new.append(word)
         return number
 
+    def settle(self) -> None:
+        self.next = min(self.next, self.most)
+
 
 class WordValues:
     """A row of values for each word, made by ``make`` when the word first appears.
 
-    Natural text repeats its words, so most look-ups cost one dictionary access. The table starts
-    afresh once it holds ``most`` words, which bounds a worker's memory and changes no result.
+    Natural text repeats its words, so most look-ups cost one dictionary access. The ``most`` words
+    that a worker remembers bound its memory and change no result.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], np.ndarray], most: int = 150_000) -> None:
-        self.make, self.most = make, most
-        self._reset()
-
-    def _reset(self) -> None:
-        self.numbers, self.values, self.filled = WordNumbers(), None, 0
+    def __init__(self, make: Callable[[list[bytes]], np.ndarray], most: int = 250_000) -> None:
+        self.make, self.numbers, self.values, self.filled = make, WordNumbers(most), None, 0
 
     def _fill(self) -> None:
         new = self.numbers.new
@@ -74,16 +81,16 @@ class WordValues:
         if self.values is None:
             self.values = np.zeros((max(1024, 2 * end), rows.shape[1]), rows.dtype)
         elif end > len(self.values):
-            grown = np.zeros((2 * end, rows.shape[1]), rows.dtype)
+            grown = np.zeros((end + end // 2, rows.shape[1]), rows.dtype)
             grown[: self.filled] = self.values[: self.filled]
             self.values = grown
         self.values[self.filled : end] = rows
-        self.filled, self.numbers.new = end, []
+        self.numbers.new = []
+        self.numbers.settle()
+        self.filled = self.numbers.next
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """The rows of ``words``, in order."""
-        if len(self.numbers) > self.most:
-            self._reset()
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         self._fill()
         if self.values is None:

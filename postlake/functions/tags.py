@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from postlake.functions._cols import as_col
 
 # A search tag that may name a folder: Unicode letters, decimal digits and
 # underscores only. A '#', white space, '/', a combining mark or an empty tag fails.
-VALID_TAG_PATTERN = r"^[\p{L}\p{Nd}_]+$"
+VALID_TAG_PATTERN = r"\A[\p{L}\p{Nd}_]+\z"
 
-# White space that makes a landed line blank.
-BLANK_LINE_PATTERN = r"^\s*$"
+# White space of any script that makes a landed line blank.
+BLANK_LINE_PATTERN = r"(?U)\A\s*\z"
 
 
 def is_valid_tag(tag) -> Column:
@@ -20,6 +22,11 @@ def is_valid_tag(tag) -> Column:
     return F.coalesce(as_col(tag).rlike(VALID_TAG_PATTERN), F.lit(False))
 
 
+def is_valid_tag_text(tag: str) -> bool:
+    """The check of :func:`is_valid_tag` for one tag in Python."""
+    return bool(tag) and all(c == "_" or unicodedata.category(c) in ("Lu", "Ll", "Lt", "Lm", "Lo", "Nd") for c in tag)
+
+
 def has_hashtag(hashtags, tag) -> Column:
     """True when one array element equals ``tag`` after lower-casing both.
 
@@ -44,7 +51,7 @@ def lower_tags_no_nulls(hashtags) -> Column:
 
 def normalize_search_tag(tag) -> Column:
     """Outer white space removed, then one leading '#', then lower-cased."""
-    stripped = F.regexp_replace(as_col(tag), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(as_col(tag), r"(?U)\A\s+|\s+\z", "")
     return F.lower(F.regexp_replace(stripped, r"^#", ""))
 
 

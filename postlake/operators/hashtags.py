@@ -61,7 +61,8 @@ def approx_top_hashtags(bronze: DataFrame, support: float = 0.01) -> DataFrame:
     Counts are exact (distinct post and tag pairs, combined map-side), which
     is within any error bound; the share threshold is a scalar subquery.
     """
-    pairs = post_tag_pairs(bronze)
+    posts = bronze.where(F.col("post_id").isNotNull())
+    pairs = posts.select("post_id", F.explode(lower_tags_no_nulls("hashtags")).alias("hashtag")).distinct()
     total = bronze.where(F.col("post_id").isNotNull()).agg(F.count_distinct("post_id")).scalar()
     counts = pairs.groupBy("hashtag").agg(F.count(F.lit(1)).alias("_c"))
     return counts.where(F.col("_c") >= F.lit(support) * total).select(

@@ -25,29 +25,16 @@ def dedupe_posts(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(bronze: DataFrame) -> DataFrame:
-    """One row: total bronze rows, distinct rows, and whether duplicates exist.
+    """Per tag-day partition of bronze: its rows, its distinct rows, and whether any repeat.
 
-    Counted by grouping on every column, not with a multi-column
-    ``count(DISTINCT ...)``, which would skip rows holding a NULL.
+    Equal rows are counted by grouping on every column, which treats NULLs as
+    equal; a second, small aggregate adds up the groups of each partition.
     """
     groups = bronze.select(*POST_COLUMNS).groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).withColumn("has_duplicates", F.col("total_rows") > F.col("distinct_rows"))
-
-
-def audit_from_tables(spark, bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The duplicate audit row from bronze and an already stored silver table.
-
-    Both counts run as scalar subqueries, which Parquet answers from file footers.
-    """
-    total = bronze.agg(F.count(F.lit(1))).scalar()
-    distinct = silver.agg(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        total.alias("total_rows"),
-        distinct.alias("distinct_rows"),
-        (total > distinct).alias("has_duplicates"),
+    return (
+        groups.groupBy(*SILVER_PARTITIONS)
+        .agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .withColumn("has_duplicates", F.col("total_rows") > F.col("distinct_rows"))
     )
 
 

@@ -46,31 +46,33 @@ def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
-def _checkpointed_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver from the lake's bronze, materialized once in the checkpoint directory.
+def tag_day_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild silver; return each tag-day partition's rows and stored bytes, to plan file compaction."""
+    out, _ = _refreshed(spark, root, "partition-sizes")
+    return refine.partition_sizes(spark, out)
 
-    The gold builds read silver several times; the checkpoint computes the
-    de-duplication once and cuts the lineage back to bronze.
-    """
-    return dedupe_posts(lake.bronze_posts(spark, root)).checkpoint(eager=True)
+
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver as a plan over bronze, so that each use reads only the columns it needs."""
+    return dedupe_posts(lake.bronze_posts(spark, root))
 
 
 def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the three dimensions from silver; return their sizes."""
     out = lake.new_work_dir(spark, "build-dimensions")
-    return gold.build_dimensions(spark, _checkpointed_silver(spark, root), out)
+    return gold.build_dimensions(spark, _silver(spark, root), out)
 
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the post fact from silver; return the stored fact."""
     out = lake.new_work_dir(spark, "build-fact")
-    return gold.build_fact(spark, _checkpointed_silver(spark, root), out)
+    return gold.build_fact(spark, _silver(spark, root), out)
 
 
 def star_schema_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild daily table, dimensions and fact from silver; check that they agree."""
     out = lake.new_work_dir(spark, "star-schema")
-    silver = _checkpointed_silver(spark, root)
+    silver = _silver(spark, root)
     gold.build_dimensions(spark, silver, out)
     gold.build_fact(spark, silver, out)
     return check_star_schema(

@@ -159,6 +159,11 @@ def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     return _silver(spark, root)
 
 
+def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which tag-day partitions of bronze hold repeated rows and need rewriting."""
+    return ops_silver.duplicate_audit(lake.bronze_posts(spark, root))
+
+
 def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Per tag and day: rows, retweets and likes of silver."""
     return ops_silver.daily_engagement(_silver(spark, root))

@@ -9,7 +9,8 @@ produce one tiny file per task.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.schemas import DAILY_COLUMNS, DAILY_PARTITIONS, POST_COLUMNS, SILVER_PARTITIONS
@@ -21,13 +22,28 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, with_files: bool = False) -> DataFrame:
     """Scan a partitioned Parquet table and restore the declared column order.
 
     Partition values are recovered from directory names and typed by the
-    declared schema, so a tag such as ``007`` stays the text ``007``.
+    declared schema, so a tag such as ``007`` stays the text ``007``. With
+    ``with_files`` each row also tells its ``file_path`` and ``file_size``.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).parquet(path)
+    files = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
+    return stored.select(*[_tag_of_folder().alias(c) if c == "search_tag" else c for c in schema.fieldNames()], *files)
+
+
+# Spark gives an empty partition value the folder of NULL. An empty tag is therefore stored as one
+# backslash, and a tag that begins with a backslash gets another one in front.
+def _folder_of_tag() -> Column:
+    tag = F.col("search_tag")
+    return F.when((tag == "") | tag.startswith("\\"), F.concat(F.lit("\\"), tag)).otherwise(tag)
+
+
+def _tag_of_folder() -> Column:
+    tag = F.col("search_tag")
+    return F.when(tag.startswith("\\"), F.substring(tag, 2, 2**31 - 1)).otherwise(tag)
 
 
 def append_or_create(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -72,7 +88,7 @@ def write_daily_partitioned(daily: DataFrame, path: str, dynamic: bool = False)
 
 
 def _write_partitioned(df: DataFrame, path: str, partitions: list[str], dynamic: bool) -> None:
-    balanced = df.hint("rebalance", *partitions)
+    balanced = df.withColumn("search_tag", _folder_of_tag()).hint("rebalance", *partitions)
     (
         balanced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -98,11 +114,13 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
         return spark.createDataFrame([], schema)
 
 
-def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructType, with_files: bool = False) -> DataFrame:
     """Like :func:`read_partitioned`, or no rows of ``schema`` if nothing was written yet."""
     try:
-        return read_partitioned(spark, path, schema)
+        return read_partitioned(spark, path, schema, with_files)
     except AnalysisException as err:
         if not _missing(err):
             raise
+        if with_files:
+            schema = T.StructType([*schema.fields, T.StructField("file_path", T.StringType()), T.StructField("file_size", T.LongType())])
         return spark.createDataFrame([], schema)

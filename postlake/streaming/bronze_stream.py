@@ -1,8 +1,8 @@
 """Continuous ingest: landed lines arriving as a stream into bronze and the ingest log.
 
 Each micro-batch is written by ``foreachBatch`` into its own attempt folder
-of the bronze table, ``bronze_posts/ingest_attempt=stream-<query>-<batch>/``,
-with an overwrite of exactly that folder. Structured Streaming replays an
+of the bronze table, ``bronze_posts/ingest_attempt=stream-<query>-<batch>/``
+(the query's id is kept in its checkpoint, so no two streams share one), with an overwrite of exactly that folder. Structured Streaming replays an
 unfinished batch with the same rows after a restart, so a replay rewrites the
 same folder and no line is lost or stored twice. After the folder is
 written, the batch appends a commit row; bronze readers see only committed
@@ -19,6 +19,8 @@ bronze, and closing twice logs nothing twice.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,31 +42,12 @@ PROGRESS = T.StructType(
         T.StructField("ingest_attempt", T.StringType()),
     ]
 )
-COMMITS = T.StructType([T.StructField("ingest_attempt", T.StringType())])
 
 
 def progress_path(out: str) -> str:
     return f"{out}/stream_progress"
 
 
-def commits_path(out: str) -> str:
-    return f"{out}/stream_commits"
-
-
-def read_stream_bronze(spark: SparkSession, out: str, with_lineage: bool = False) -> DataFrame:
-    """Bronze rows of committed batch attempts and of committed batch ingests."""
-    stored = read_table_or_empty(spark, ingest.bronze_path(out), ingest.STORED_BRONZE)
-    committed = (
-        read_table_or_empty(spark, commits_path(out), COMMITS)
-        .unionByName(ingest.read_log(spark, out).select("ingest_attempt"))
-        .distinct()
-    )
-    rows = stored.join(committed, "ingest_attempt", "left_semi")
-    return rows.select(*ingest.ATTEMPT_BRONZE.fieldNames()) if with_lineage else rows.select(
-        *ingest.POST_COLUMNS
-    )
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, out: str, attempt: str) -> None:
     """Write one micro-batch of landing lines: bronze folder, progress, commit, then log rows."""
     accepted = accepted_runs(runs).select("run_id", "search_tag")
@@ -80,7 +63,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, out: st
         append_or_create(progress.coalesce(1), progress_path(out))
     finally:
         lines.unpersist()
-    append_or_create(spark.range(1).select(F.lit(attempt).alias("ingest_attempt")), commits_path(out))
+    append_or_create(spark.range(1).select(F.lit(attempt).alias("ingest_attempt")), ingest.commits_path(out))
 
 
 def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
@@ -90,7 +73,7 @@ def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
     attempt; they are counted once.
     """
     progress = read_table_or_empty(spark, progress_path(out), PROGRESS).dropDuplicates(["run_id", "ingest_attempt"])
-    committed = read_table_or_empty(spark, commits_path(out), COMMITS).distinct()
+    committed = read_table_or_empty(spark, ingest.commits_path(out), ingest.COMMITS).distinct()
     return (
         progress.join(committed, "ingest_attempt", "left_semi")
         .groupBy("run_id")
@@ -116,7 +99,7 @@ def start_landing_stream(
     runs: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting Parquet files of landing lines under ``source`` into bronze.
@@ -130,10 +113,13 @@ def start_landing_stream(
         .parquet(source)
     )
 
+    started: Future[str] = Future()  # the query's id, which only the started query tells
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, runs, out, f"stream-{query_tag}-{batch_id}")
+        ingest_batch(spark, batch, runs, out, f"stream-{started.result()}-{batch_id}")
 
-    query_tag = checkpoint.rstrip("/").rsplit("/", 1)[-1]
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    query = writer.start()
+    started.set_result(query.id)
+    return query

@@ -29,12 +29,12 @@ def test_replayed_batch_is_idempotent(spark, work):
     second = _lines(spark, [(1, "alpha", 3, json.dumps({"id": 3})), (2, "beta", 1, json.dumps({"id": 9}))])
     bronze_stream.ingest_batch(spark, first, runs, work, "stream-q-0")
     bronze_stream.ingest_batch(spark, first, runs, work, "stream-q-0")  # the same batch replayed after a restart
-    assert bronze_stream.read_stream_bronze(spark, work).count() == 1
+    assert ingest.read_bronze(spark, work).count() == 1
     assert ingest.read_log(spark, work).count() == 0
     bronze_stream.ingest_batch(spark, second, runs, work, "stream-q-1")
     bronze_stream.close_landing(spark, runs, work)
     bronze_stream.close_landing(spark, runs, work)
-    assert sorted(r.post_id for r in bronze_stream.read_stream_bronze(spark, work).collect()) == [1, 3, 9]
+    assert sorted(r.post_id for r in ingest.read_bronze(spark, work).collect()) == [1, 3, 9]
     log = sorted((r.run_id, r.row_count) for r in ingest.read_log(spark, work).collect())
     assert log == [(1, 2), (2, 1)]
 

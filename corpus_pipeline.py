@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.byte_bpe import ByteBpe, decode, encode
+from postlake.llm.byte_bpe import ByteBpe, encode_checked
 from postlake.llm.decontamination import leaked_items, question_and_answer
 from postlake.llm.language import fit_language_model, predict_language
 from postlake.llm.near_duplicates import near_duplicate_groups
@@ -50,10 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     bpe = ByteBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("_digest"), encode(bpe, "text").alias("ids"))
-    return ids.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.md5(decode(bpe, "ids")) == F.col("_digest")).alias("round_trip")
-    )
+    found = docs.select("doc_id", encode_checked(bpe, "text").alias("_found"))
+    return found.select("doc_id", "_found.ids", F.size("_found.ids").cast("long").alias("n_tokens"), "_found.round_trip")
 
 
 STAGES = [

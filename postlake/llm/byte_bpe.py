@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column
@@ -204,12 +205,23 @@ def _remembered(bpe: ByteBpe) -> TokenMemory:
     return TokenMemory(encode_new)
 
 
+def _id_lists(memory: TokenMemory, texts: list[str | None], end: list[int]) -> pa.ListArray:
+    found = [np.concatenate([memory.encode(text or ""), np.array(end, np.int32)]) for text in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+
+
 def token_arrays(memory: TokenMemory, texts: Iterator[pa.Array], end: list[int]) -> Iterator[pa.Array]:
     """The ids of each text, followed by ``end``, as list arrays."""
     for part in (part for column in texts for part in slices(column)):
-        found = [np.concatenate([memory.encode(text or ""), np.array(end, np.int32)]) for text in part]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-        yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+        yield _id_lists(memory, part, end)
+
+
+def _bytes_of(tokens: dict[int, bytes], ids: pa.ListArray) -> list[bytes]:
+    """The bytes of each list of ids; none for NULL."""
+    flat = ids.flatten().to_numpy().tolist()
+    ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()).tolist()
+    return [b"".join(map(tokens.__getitem__, flat[start:end])) for start, end in zip([0, *ends], ends, strict=False)]
 
 
 def encode(bpe: ByteBpe, text: Column | str) -> Column:
@@ -229,6 +241,23 @@ def decode(bpe: ByteBpe, ids: Column | str) -> Column:
     @F.arrow_udf("binary")
     def texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in arrays:
-            yield pa.array([b"".join(map(tokens.__getitem__, x.values.to_pylist() if x.is_valid else ())) for x in column], pa.binary())
+            yield pa.array(_bytes_of(tokens, column), pa.binary())
 
     return texts(F.col(ids) if isinstance(ids, str) else ids)
+
+
+def encode_checked(bpe: ByteBpe, text: Column | str) -> Column:
+    """Struct of a text's ``ids``, as by ``encode``, and ``round_trip``: whether they decode to the text again.
+
+    One worker does both, so that a task needs no second one for decoding.
+    """
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def checked(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory = _remembered(bpe)
+        for part in (part for column in texts for part in slices(column)):
+            ids = _id_lists(memory, part, [])
+            same = [found == (text or "").encode() for found, text in zip(_bytes_of(bpe.tokens, ids), part, strict=True)]
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    return checked(F.col(text) if isinstance(text, str) else text)

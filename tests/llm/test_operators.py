@@ -67,6 +67,13 @@ def test_byte_bpe_agrees_with_the_public_library(spark, bpe):
     assert sorted(bpe.hash.slots(list(bpe.ranks)).tolist()) == list(range(len(bpe.ranks)))
 
 
+def test_checked_encoding_equals_plain_encoding(spark, bpe):
+    docs = spark.createDataFrame([("one  two",), ("",), (None,), ("caf\u00e9 \U0001f600\n\n x",), ("ab " * 3000,)], "text string")
+    found = docs.select(byte_bpe.encode(bpe, "text").alias("ids"), byte_bpe.encode_checked(bpe, "text").alias("checked"))
+    for row in found.collect():
+        assert row.checked.ids == row.ids and row.checked.round_trip
+
+
 def test_neighbours_are_exact_in_ties_and_reach_recall(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(1500, 32))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 64
+MOST_SUB_GROUPS = 1024
 
 
 def _salt_buckets(df: DataFrame, buckets: int | None) -> int:
@@ -44,20 +45,24 @@ def prune_to_top_n(
     """Drop rows that cannot be among the first ``n`` of their group; exact, no ranks.
 
     Rows are ranked inside salted sub-groups and only each sub-group's first
-    ``n`` survive. A NULL limit keeps every row of the group.
+    ``n`` survive. Many sub-groups are followed by a second level of fewer, so
+    at most ``MOST_SUB_GROUPS * n`` rows of a group are left, however many
+    shuffle partitions there are. A NULL limit keeps every row of the group.
     """
     if n is None:
         return df
     limit = n if isinstance(n, Column) else F.lit(n)
     salts = _salt_buckets(df, salt_buckets)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     inner = Window.partitionBy(*by, "_salt").orderBy(*order)
-    return (
-        df.withColumn("_salt", salt)
-        .withColumn("_sub_rank", F.row_number().over(inner))
-        .where(limit.isNull() | (F.col("_sub_rank") <= limit))
-        .drop("_salt", "_sub_rank")
-    )
+    for level in sorted({salts, min(salts, MOST_SUB_GROUPS)}, reverse=True):
+        df = (
+            df.withColumn("_salt", F.pmod(row_hash, F.lit(level)))
+            .withColumn("_sub_rank", F.row_number().over(inner))
+            .where(limit.isNull() | (F.col("_sub_rank") <= limit))
+            .drop("_salt", "_sub_rank")
+        )
+    return df
 
 
 def top_n_per_group(

@@ -1,9 +1,9 @@
 """Parquet tables addressed by path: scans with declared schemas and the writers.
 
 All writers leave commit and file layout to Spark's file committer. Partitioned
-writers ask adaptive execution to rebalance rows on the partition columns
-first, so a hot tag-day is split over several tasks and a rare one does not
-produce one tiny file per task.
+writers first deal rows out in equal ranges of the partition columns, so every
+task writes its share of the folders, a hot tag-day is split over several tasks
+and a rare one lies in one or two files.
 """
 
 from __future__ import annotations
@@ -79,16 +79,18 @@ def write_posts_partitioned(posts: DataFrame, path: str, dynamic: bool = False)
     otherwise the whole table is. Each row is stored once, with no flat copy
     at the table root.
     """
-    _write_partitioned(posts.select(*POST_COLUMNS), path, SILVER_PARTITIONS, dynamic)
+    _write_partitioned(posts.select(*POST_COLUMNS), path, SILVER_PARTITIONS, ["post_id"], dynamic)
 
 
 def write_daily_partitioned(daily: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write the daily engagement table partitioned by tag and year."""
-    _write_partitioned(daily.select(*DAILY_COLUMNS), path, DAILY_PARTITIONS, dynamic)
+    _write_partitioned(daily.select(*DAILY_COLUMNS), path, DAILY_PARTITIONS, ["month", "day"], dynamic)
 
 
-def _write_partitioned(df: DataFrame, path: str, partitions: list[str], dynamic: bool) -> None:
-    balanced = df.withColumn("search_tag", _folder_of_tag()).hint("rebalance", *partitions)
+def _write_partitioned(df: DataFrame, path: str, partitions: list[str], then: list[str], dynamic: bool) -> None:
+    # A stated number of ranges keeps adaptive execution from merging them by size: the cost lies in the files.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balanced = df.withColumn("search_tag", _folder_of_tag()).repartitionByRange(tasks, *partitions, *then)
     (
         balanced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")

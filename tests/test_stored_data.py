@@ -54,3 +54,17 @@ def test_tags_and_blank_lines_are_checked_whole(spark):
 def test_an_empty_hashtag_counts_as_one(spark):
     bronze = spark.createDataFrame([_post("t", 1, hashtags=["", None]), _post("t", 2, hashtags=[""])], POST)
     assert [tuple(r) for r in approx_top_hashtags(bronze).collect()] == [("", 2.0)]
+
+
+def test_merging_batches_equals_a_full_rebuild(spark, work):
+    def post(tag, day, post_id, likes):
+        date = {} if day is None else {"year": 2024, "month": 12, "day": day}
+        return {f: None for f in POST.fieldNames()} | {"search_tag": tag, "post_id": post_id, "like_count": likes} | date
+
+    batches = [[post("a", 1, 1, 5), post("a", 2, 2, 6), post("b", None, None, None)], [post("a", 2, 2, 6), post("a", 2, 3, 1), post("b", None, 4, 2)]]
+    for batch in batches:
+        refine.merge_into_silver(spark, spark.createDataFrame(batch, POST), f"{work}/merged")
+    refine.refresh_silver(spark, spark.createDataFrame(sum(batches, []), POST), f"{work}/rebuilt")
+    for read in (refine.read_silver, refine.read_daily):
+        merged, rebuilt = ([tuple(map(str, r)) for r in read(spark, f"{work}/{name}").collect()] for name in ("merged", "rebuilt"))
+        assert sorted(merged) == sorted(rebuilt) and merged

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from postlake.llm import byte_bpe, decontamination, language, language_model, licenses, near_duplicates, neighbours, token_files, toxicity, url_filter
+from postlake.llm import byte_bpe, decontamination, language, language_model, license_texts, licenses, near_duplicates, neighbours, token_files, toxicity, url_filter
 
 DOCS = "doc_id long, text string, source string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -111,6 +111,22 @@ def test_licenses_match_pairwise_dice(spark):
     assert got == expected and len(got) >= 2
 
 
+def test_licenses_are_found_inside_lines_and_comments(spark):
+    texts = dict(license_texts.TEXTS)  # the last text of each licence
+    gpl = next(t for name, t in license_texts.TEXTS if name == "GPL-3.0")
+    header = "/*\n * Frobnicate, a made-up program.\n *\n" + "".join(f" * {line.strip()}\n" for line in gpl.split("\n")) + " *\n * More words.\n */\nint main;"
+    rows = [
+        (0, "2024 Foo Inc. Released under the MIT License. See LICENSE for details."),
+        (1, header),
+        (2, f"{_prose(1, 300)} {texts['BSD-2-Clause']} {_prose(2, 300)}"),
+        (3, texts["BSD-3-Clause"].replace(" 2. Redis", "\n\n2. Redis").replace("THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS")),
+        (4, _prose(3, 300)),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "GPL-3.0"), (2, "BSD-2-Clause"), (3, "BSD-3-Clause")]
+    assert next(r.segment for r in found if r.doc_id == 0) == "Released under the MIT License."
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     base = _prose(1, 400).split()
     texts = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 400, 9)] + [_prose(i, 60) for i in range(2, 40)]

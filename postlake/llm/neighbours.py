@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product, through cross-polytope hashing.
 
-Every vector is scaled by the largest norm and gets one more component that makes its length 1, so
-the largest inner product becomes the smallest angle. Each table rotates the vectors pseudo-randomly
+Vectors are hashed in bands, each of norms within a factor of two. A vector is scaled by its band's
+largest norm and gets one more component that makes its length 1, so within a band the largest inner
+product becomes the smallest angle. Each table rotates the vectors pseudo-randomly
 (three rounds of random signs and a fast Hadamard transform) and files each under the axis, with its
-sign, that it lies nearest to. A query looks into the buckets of its nearest few axes in every table.
-What it meets there is ranked by the exact inner product of the original vectors.
+sign, that it lies nearest to. A query looks into the buckets of its nearest few axes in every table and band.
+What it meets there is ranked by the exact inner product of the original vectors. A query that meets
+too few vectors is compared with all of them.
 
 Equal vectors are searched once, keeping as many of their ids as a result can hold, so any number of
-copies costs as much as one. Buckets are dealt out in parts of about ``BUCKET_ROWS`` rows.
+copies copies costs as much as one. Buckets are dealt out in parts of about ``BUCKET_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 TABLES, PROBES = 20, 5
 BUCKET_ROWS = 20_000
+BANDS = 64  # the last one holds all smaller norms
 
 
 def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -57,7 +60,7 @@ def nearest_neighbours(
 
     Nearest first, ties to the smaller id; a row is no neighbour of its own id. A vector that is
     NULL or zero, holds a NULL or non-finite component, or is not of the most common length takes no
-    part, nor does one without an id. Fewer than ``k`` others may be found in a small table.
+    part, nor does one without an id. Fewer than ``k`` are found only if there are no more.
     """
     finite = F.forall("_v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).alias("_v"), is_query.alias("_asks"))
@@ -72,29 +75,58 @@ def nearest_neighbours(
     copies = first.groupBy("_v").agg(F.array_sort(F.collect_list("_id")).alias("_ids"))
     asked = rows.where("_asks").select(F.col("_v").alias("_q"), F.col("_id").alias("query_id")).distinct()
     asking = asked.select(F.col("_q").alias("_v")).distinct().withColumn("_asks", F.lit(True))
-    distinct = copies.join(asking, "_v", "left").select("_v", "_ids", F.coalesce("_asks", F.lit(False)).alias("_asks")).checkpoint()
+    width = 4 * (size + 1)  # more than there are signed axes
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds each vector's band and its bucket in every table."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            scaled = _matrix(batch.column(0)) / norm
+            length = np.sqrt((scaled**2).sum(axis=1, keepdims=True))
+            band = np.clip(np.floor(-np.log2(np.maximum(length, 1e-300))), 0, BANDS - 1)
+            scaled *= 2**band
+            last = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
+            turned, band = np.concatenate([scaled, last], axis=1).astype(np.float32), band[:, 0].astype(np.int64)
+            cells = np.stack([(table * BANDS + band) * width + nearest_axes(turned, table, 1)[:, 0] for table in range(tables)], axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(band), pa.array(list(cells), pa.list_(pa.int64()))], ["_v", "_ids", "_asks", "_band", "_cells"])
+
+    vector = f"_v {dict(rows.dtypes)['_v']}, _ids array<long>"
+    marked = copies.join(asking, "_v", "left").select("_v", "_ids", F.coalesce("_asks", F.lit(False)).alias("_asks"))
+    distinct = marked.mapInArrow(file, f"{vector}, _asks boolean, _band long, _cells array<long>").checkpoint()
+    bands = [row["_band"] for row in distinct.select("_band").distinct().collect()]
     parts = max(1, -(-distinct.count() // (BUCKET_ROWS * size)))
 
-    def hashed(batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[pa.RecordBatch]:
+    def parts_of(cells: np.ndarray) -> np.ndarray:
+        return np.full(len(cells), parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = _matrix(batch.column(2)).astype(np.int64) if batch.num_rows else np.zeros((0, tables), np.int64)
+            keys = np.array([ids[0] for ids in batch.column(1).to_pylist()], np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            for cell in cells.T:
+                part = keys.astype(np.int64) % parts_of(cell)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(part), batch.column(0), batch.column(1)], ["cell", "part", "_v", "_ids"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            original = _matrix(batch.column(0)) / norm
-            length = (original**2).sum(axis=1, keepdims=True)
-            last = np.zeros_like(length) if asks else np.sqrt(np.maximum(0, 1 - length))
-            turned = np.concatenate([original, last], axis=1).astype(np.float32)
-            rows = np.arange(len(turned))
+            turned = _matrix(batch.column(0))
+            turned /= np.abs(turned).max(axis=1, keepdims=True)
+            turned = np.concatenate([turned, np.zeros((len(turned), 1))], axis=1).astype(np.float32)
             for table in range(tables):
-                axes = nearest_axes(turned, table, probes if asks else 1)
-                for probe in range(axes.shape[1]):
-                    for part in range(parts) if asks else (None,):
-                        at = rows % parts if part is None else np.full(len(rows), part)
-                        cell = (table * 2 * 4096 * size + axes[:, probe]) * parts + at
-                        yield pa.RecordBatch.from_arrays([pa.array(cell), batch.column(0), batch.column(1)], ["cell", "_v", "_ids"])
-
-    kind = f"cell long, _v {dict(distinct.dtypes)['_v']}, _ids array<long>"
-    index = distinct.select("_v", "_ids").mapInArrow(lambda b: hashed(b, False), kind)
-    queries = distinct.where("_asks").select("_v", "_ids").mapInArrow(lambda b: hashed(b, True), kind)
+                axes = nearest_axes(turned, table, probes)
+                for cell in ((table * BANDS + band) * width + axis for band in bands for axis in axes.T):
+                    parts = parts_of(cell)
+                    for part in range(parts.max()):
+                        some = pa.array(np.flatnonzero(parts > part))
+                        columns = [pa.array(cell).take(some), pa.array(np.full(len(some), part)), batch.column(0).take(some), batch.column(1).take(some)]
+                        yield pa.RecordBatch.from_arrays(columns, ["cell", "part", "_v", "_ids"])
+
+    dealt = f"cell long, part long, {vector}"
+    index = distinct.select("_v", "_ids", "_cells").mapInArrow(deal, dealt)
+    queries = distinct.where("_asks").select("_v", "_ids").mapInArrow(ask, dealt)
 
     def closest(filed: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[list[np.ndarray]] = [[], [], []]
@@ -115,9 +147,20 @@ def nearest_neighbours(
         columns = [np.concatenate(x) if x else np.zeros(0, t) for x, t in zip(found, (np.int64, np.int64, np.float64), strict=True)]
         return pa.table(dict(zip(("_key", "_id", "score"), columns, strict=True)))
 
-    met = index.groupBy("cell").cogroup(queries.groupBy("cell")).applyInArrow(closest, "_key long, _id long, score double")
     best = Window.partitionBy("_key").orderBy(F.desc("score"), "_id")
-    met = met.groupBy("_key", "_id").agg(F.max("score").alias("score")).withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
+
+    def meet(filed: DataFrame, asking: DataFrame, *by: str) -> DataFrame:
+        met = filed.groupBy(*by).cogroup(asking.groupBy(*by)).applyInArrow(closest, "_key long, _id long, score double")
+        return met.groupBy("_key", "_id").agg(F.max("score").alias("score")).withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
+
+    met = meet(index, queries, "cell", "part").checkpoint()
+    served = met.where(F.col("_n") == k + 1).select("_key")  # one of them may be the query itself
+    short = distinct.where("_asks").select("_v", "_ids", F.col("_ids")[0].alias("_key")).join(served, "_key", "left_anti").select("_v", "_ids").checkpoint()
+    if not short.isEmpty():
+        blocks = -(-distinct.count() // BUCKET_ROWS)
+        everything = distinct.select("_v", "_ids", F.pmod(F.xxhash64(F.col("_ids")[0]), F.lit(blocks)).alias("part"))
+        exact = meet(everything, short.select("_v", "_ids", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("part")), "part")
+        met = met.join(served, "_key", "left_semi").unionByName(exact)
     keyed = asked.join(distinct.select("_v", F.col("_ids")[0].alias("_key")), F.col("_q") == F.col("_v")).select("query_id", "_key")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "_id"))
     return (

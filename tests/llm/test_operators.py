@@ -92,6 +92,22 @@ def test_neighbours_are_exact_in_ties_and_reach_recall(spark):
     assert hits / (30 * 10) >= 0.9 and {r.query_id for r in got} == set(range(0, 1500, 50))
 
 
+def _exact_share(got: list, vectors: np.ndarray, queries: range, k: int) -> float:
+    scores = vectors @ vectors.T
+    best = {q: {*[i for i in np.argsort(-scores[q]).tolist() if i != q][:k]} for q in queries}
+    return sum(r.vec_id in best[r.query_id] for r in got) / sum(map(len, best.values()))
+
+
+def test_neighbours_with_one_very_long_vector_and_in_a_tiny_table(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[3] *= 100
+    for some, k in ((vectors, 10), (vectors[:8], 20)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
+        got = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=k).collect()
+        assert _exact_share(got, some, range(0, len(some), 50), k) >= 0.9
+
+
 def test_licenses_match_pairwise_dice(spark):
     texts = ["Some text.\nReleased under the MIT License.", "licensed UNDER the apache-license version 2.0!", "the license of this work", "This work is under the GNU General Public License, version 3"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + ODD, DOCS)

@@ -9,7 +9,8 @@ What it meets there is ranked by the exact inner product of the original vectors
 too few vectors is compared with all of them.
 
 Equal vectors are searched once, keeping as many of their ids as a result can hold, so any number of
-copies copies costs as much as one. Buckets are dealt out in parts of about ``BUCKET_ROWS`` rows.
+copies copies costs as much as one. A bucket of more than ``BUCKET_ROWS`` rows is dealt out in parts of about
+that size, and its queries look into each.
 """
 
 from __future__ import annotations
@@ -95,10 +96,15 @@ def nearest_neighbours(
     marked = copies.join(asking, "_v", "left").select("_v", "_ids", F.coalesce("_asks", F.lit(False)).alias("_asks"))
     distinct = marked.mapInArrow(file, f"{vector}, _asks boolean, _band long, _cells array<long>").checkpoint()
     bands = [row["_band"] for row in distinct.select("_band").distinct().collect()]
-    parts = max(1, -(-distinct.count() // (BUCKET_ROWS * size)))
+    sizes = distinct.select(F.explode("_cells").alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") > BUCKET_ROWS).orderBy("cell").toArrow()  # few: a table has at most one for each BUCKET_ROWS rows
+    large_cells, large_parts = large["cell"].to_numpy(), -(-large["n"].to_numpy() // BUCKET_ROWS)
 
     def parts_of(cells: np.ndarray) -> np.ndarray:
-        return np.full(len(cells), parts)
+        if not len(large_cells):
+            return np.ones(len(cells), np.int64)
+        at = np.minimum(np.searchsorted(large_cells, cells), len(large_cells) - 1)
+        return np.where(large_cells[at] == cells, large_parts[at], 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from postlake.llm import byte_bpe, decontamination, language, language_model, license_texts, licenses, near_duplicates, neighbours, token_files, toxicity, url_filter
 
@@ -108,6 +109,27 @@ def test_neighbours_with_one_very_long_vector_and_in_a_tiny_table(spark):
         assert _exact_share(got, some, range(0, len(some), 50), k) >= 0.9
 
 
+def test_a_crowded_bucket_is_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 100)
+    random_ = np.random.default_rng(5)
+    vectors = random_.normal(size=(1200, 32))
+    vectors[:600] = vectors[0] + random_.normal(0, 0.01, (600, 32))  # different, but close together
+    applied = PandasCogroupedOps.applyInArrow
+
+    def watched(self, func, schema):
+        def checked(filed, asking):
+            if filed.num_rows > 200:
+                raise ValueError("a part holds too many rows")
+            return func(filed, asking)
+
+        return applied(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=10).collect()
+    assert _exact_share(got, vectors, range(0, 1200, 50), 10) >= 0.9
+
+
 def test_licenses_match_pairwise_dice(spark):
     texts = ["Some text.\nReleased under the MIT License.", "licensed UNDER the apache-license version 2.0!", "the license of this work", "This work is under the GNU General Public License, version 3"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + ODD, DOCS)

@@ -43,6 +43,8 @@ _CODE = bytes(
 )
 _PLAIN = re.compile(rb"[a-z\x80-\xff]+")
 _TRIPLE = re.compile(rb"([a-z])\1\1")
+_DOUBLE = re.compile(rb"([a-z])\1")
+_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
 _AROUND = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in LOOKS_LIKE)
 
 
@@ -105,14 +107,21 @@ def restore(letters: np.ndarray, token: str) -> str:
     return min(best.values())[1].strip()
 
 
-def _plain(letters: np.ndarray, word: bytes) -> bytes:
-    """The word itself if it is spelt plainly, without the punctuation around it; else its restored form."""
+def _readings(letters: np.ndarray, word: bytes) -> list[bytes]:
+    """The word itself if it is spelt plainly, without the punctuation around it; else its restored form.
+
+    A plain word with a doubled letter may be either, so it has both. Numbers stay as they are. Long
+    runs of one character are shortened first, and long words are restored in overlapping parts.
+    """
     core = word.strip(_AROUND)
-    if _PLAIN.fullmatch(core) and not _TRIPLE.search(core):
-        return core
-    if len(core) > 40 or not re.search(rb"[a-z]", core):
-        return core
-    return restore(letters, core.decode("utf-8", "replace")).encode()
+    plain = _PLAIN.fullmatch(core) and not _TRIPLE.search(core)
+    if plain and not _DOUBLE.search(core):
+        return [core]
+    text = _RUN.sub(r"\1\1\1", core.decode("utf-8", "replace"))
+    if not plain and not any("a" <= c <= "z" or c in LOOKS_LIKE and not c.isdigit() for c in text):
+        return [core]
+    parts = [text[at : at + 64] for at in range(0, max(1, len(text) - 16), 48)]
+    return [*([core] if plain else []), *(restore(letters, part).encode() for part in parts)]
 
 
 def _spaced_out(words: list[bytes], alone: np.ndarray) -> Iterator[str]:
@@ -127,7 +136,7 @@ def _restored_words(letters: np.ndarray, text: bytes) -> list[bytes]:
     """The distinct words of a text after restoring disguised ones."""
     out: set[bytes] = set()
     for words in word_pieces(text):
-        out.update(_plain(letters, w) for w in set(words))
+        out.update(reading for w in set(words) for reading in _readings(letters, w))
         alone = np.fromiter((len(w) == 1 or len(w) < 4 and len(w.decode("utf-8", "replace")) == 1 for w in words), np.int8, len(words))
         for run in _spaced_out(words, alone):
             out.update(restore(letters, run).encode().split())
@@ -160,7 +169,10 @@ def _evidence(model: ToxicityModel, words: list[bytes]) -> np.ndarray:
 def _word_table(model: ToxicityModel) -> WordValues:
     def make(words: list[bytes]) -> np.ndarray:
         alone = [len(w) == 1 or len(w) < 4 and len(w.decode("utf-8", "replace")) == 1 for w in words]
-        return np.stack([_evidence(model, [_plain(model.letters, w) for w in words]), np.array(alone, float)], axis=1)
+        readings = [_readings(model.letters, w) for w in words]
+        worst = np.zeros(len(words))
+        np.maximum.at(worst, np.repeat(np.arange(len(words)), [*map(len, readings)]), _evidence(model, [x for some in readings for x in some]))
+        return np.stack([worst, np.array(alone, float)], axis=1)
 
     return WordValues(make)
 

@@ -242,3 +242,13 @@ def test_disguised_insults_score_like_plain_ones(spark):
     assert [score[1000 + i] >= 0.5 for i in range(5)] == [True, True, True, True, False]
     assert score[90] == score[91] < 0.5
     assert toxicity.fit_toxicity_model(docs.limit(0), labels.limit(0)).grams.size == 0
+
+
+def test_doubled_drawn_out_and_symbol_only_insults_are_restored(spark):
+    # Made-up texts for this test, with two invented insults.
+    plain = [(i, _prose(i, 40) + (f" you {'gromlik' if i % 2 else 'satil'} person" if i % 3 == 0 else " you kind person"), "a") for i in range(360)]
+    hidden = ["ggrroommlliikk", "gr" + "o" * 60 + "mlik", "$@+!|", "kind", "2024"]
+    docs = spark.createDataFrame(plain + [(1000 + i, _prose(500 + i, 40) + f" {w}", "a") for i, w in enumerate(hidden)], DOCS)
+    model = toxicity.fit_toxicity_model(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(360)], "doc_id long, toxic int"))
+    score = {r.doc_id: r.s for r in docs.where("doc_id >= 1000").select("doc_id", toxicity.toxicity(model, "text").alias("s")).collect()}
+    assert [score[1000 + i] >= 0.5 for i in range(5)] == [True, True, True, False, False]

@@ -5,7 +5,7 @@ softmax over the languages. Both layers are trained together by stochastic gradi
 numpy. After training they fold into one small table of a value per bucket and language, which
 workers receive by broadcast; predicting costs one look-up per word.
 
-The model is fitted on a sample: at most about ``per_language`` texts of each language, picked by a
+The model is fitted on a sample: at most about ``per_language`` different texts of each language, picked by a
 hash, each as a whole and as a short excerpt. A quarter of the sample is kept out of the training
 and sets the softmax temperature and the confidence below which a text is rejected.
 """
@@ -88,7 +88,8 @@ def fit_language_model(
     known = labelled.select(F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text")).where(
         F.col("_lang").isNotNull() & F.col("_text").rlike(r"\p{L}")
     )
-    sizes = {r["_lang"]: r["n"] for r in known.groupBy("_lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = known.select("_lang", F.xxhash64("_text")).distinct()  # copies count once
+    sizes = {r["_lang"]: r["n"] for r in different.groupBy("_lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0))
@@ -98,6 +99,7 @@ def fit_language_model(
     picked = F.pmod(F.xxhash64("_text"), F.lit(1_000_000)) < part * 1_000_000
     sample = (
         known.where(picked)
+        .dropDuplicates(["_lang", "_text"])
         .select("_lang", F.col("_text").cast("binary"))
         .mapInArrow(_examples, "language string, kept_out boolean, buckets array<int>, shares array<float>")
         .toArrow()

@@ -231,6 +231,14 @@ def test_languages_are_told_apart_and_junk_rejected(spark):
     assert {r.l for r in docs.select(language.predict_language(none, "text")["language"].alias("l")).collect()} == {"und"}
 
 
+def test_copies_do_not_change_the_language_model(spark):
+    speech = {"x": "ka to mi ra", "y": "schu ver ten burg"}
+    docs = spark.createDataFrame([(_prose(i, 30, s), lang) for i in range(40) for lang, s in speech.items()], "text string, lang string")
+    copied = docs.union(docs.limit(10).crossJoin(spark.range(50)).select("text", "lang"))
+    one, two = (language.fit_language_model(d, per_language=30) for d in (docs, copied))
+    assert np.array_equal(one.table, two.table)
+
+
 def test_disguised_insults_score_like_plain_ones(spark):
     # Made-up texts for this test: an invented insult, spelt plainly in training and disguised later.
     plain = [(i, _prose(i, 40) + (" you gromlik person" if i % 3 == 0 else " you kind person"), "a") for i in range(240)]

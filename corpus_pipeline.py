@@ -32,13 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Rows that share that id stay together, and rows without an id stay.
-    """
-    groups = near_duplicate_groups(docs, shingle=4, most_bits=4)
-    first = groups.where("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_kept"]), "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    keyed = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    groups = near_duplicate_groups(keyed, id_col="_key", shingle=4, most_bits=4)
+    kept = groups.where(F.col("_key") == F.col("component_id")).select(F.col("_key._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

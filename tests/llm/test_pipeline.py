@@ -13,3 +13,9 @@ def test_stages_on_a_small_corpus(spark, small_lake):
     encoded = corpus_pipeline.run(spark, small_lake)
     assert 0.5 * docs.count() < encoded.count() <= docs.count()
     assert encoded.where("NOT round_trip").isEmpty()
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(None, "said twice without an id"), (None, "said twice without an id"), (7, "the same row again"), (7, "the same row again"), (8, "only once")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in kept.collect()) == ["only once", "said twice without an id", "the same row again"]

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlake.llm.words import WordNumbers, slices
+from postlake.llm.words import WordNumbers, array_slices
 
 # Contractions, words, numbers and symbols with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_REMEMBERED = 300_000
 
-# A space next to other white space, or the character that marks where a text is cut.
-_IRREGULAR = re.compile(r" \s|\s |\0")
+# A space next to other white space, of any script.
+_IRREGULAR = r" [\s\pZ\x0b\x1c-\x1f\x{85}]|[\s\pZ\x0b\x1c-\x1f\x{85}] "
 
 
 class PerfectHash:
@@ -151,40 +151,59 @@ class TokenMemory:
     """Token ids of the stretches seen so far, end to end in one array.
 
     No pre-token reaches across a lone space that stands between other characters, except that it
-    may begin with it. A text is therefore cut there, and ``encode_new`` sees only new stretches. A
-    text with other white space around its spaces is not cut.
+    may begin with it. Texts are therefore cut there, Arrow finds the distinct stretches of many
+    texts at once, and ``encode_new`` sees only those that this worker hasn't met. A text with other
+    white space around its spaces is not cut.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode_new = encode_new  # strings to their ids, as 32-bit integers end to end
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]) -> None:
+        self.encode_new = encode_new
         self.numbers = WordNumbers(MOST_REMEMBERED)
         self.starts, self.ids, self.seen, self.used = np.zeros(1024, np.int64), np.zeros(4096, np.int32), 0, 0
 
     def _learn(self) -> None:
         found = self.encode_new(self.numbers.new)
-        ends = self.used + np.cumsum([len(ids) // 4 for ids in found])
+        ends = self.used + np.cumsum(list(map(len, found)))
         if self.seen + len(found) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros(len(self.starts) + len(found), np.int64)])
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(ends[-1], np.int32)])
-        self.ids[self.used : ends[-1]] = np.frombuffer(b"".join(found), np.int32)
+        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, ends[-1] - self.used)
         self.starts[self.seen + 1 : self.seen + 1 + len(found)] = ends
         self.numbers.new = []
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text or _IRREGULAR.search(text):
-            return np.frombuffer(self.encode_new([text])[0], np.int32)
-        stretches = text.replace(" ", "\0 ").split("\0")
-        numbers = np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's begin; one more entry tells the end."""
+        texts = pc.fill_null(texts, "")
+        uncut = pc.match_substring_regex(texts, _IRREGULAR)
+        cut = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        words, first = cut.flatten().dictionary_encode(), cut.offsets.to_numpy().astype(np.int64)
+        first -= first[0]
+        # the first stretch of a text has no space in front
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        opening = words.take(pa.array(first[:-1])).dictionary_decode().to_pylist()
+        known = np.fromiter(map(self.numbers.__getitem__, [*[f" {word}" for word in distinct], *opening]), np.int64, len(distinct) + len(opening))
         if self.numbers.new:
             self._learn()
+        numbers = known[words.indices.to_numpy()]
+        numbers[first[:-1]] = known[len(distinct) :]
         starts = self.starts[numbers]
         lengths = self.starts[numbers + 1] - starts
-        before = np.cumsum(lengths) - lengths
+        after = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(starts - after[:-1], lengths) + np.arange(after[-1])]
         self.numbers.settle()
         self.seen = self.numbers.next
         self.used = int(self.starts[self.seen])
-        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+        return self._with_uncut(texts, uncut.to_numpy(zero_copy_only=False), ids, after[first])
+
+    def _with_uncut(self, texts: pa.Array, uncut: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not uncut.any():
+            return ids, offsets
+        lists = np.split(ids, offsets[1:-1])
+        found = self.encode_new(texts.filter(pa.array(uncut)).to_pylist())
+        for place, some in zip(np.flatnonzero(uncut).tolist(), found, strict=True):
+            lists[place] = np.array(some, np.int32)
+        return np.concatenate(lists), np.concatenate([[0], np.cumsum([len(some) for some in lists])])
 
 
 @lru_cache(maxsize=1)
@@ -192,12 +211,12 @@ def _remembered(bpe: ByteBpe) -> TokenMemory:
     """What this worker remembers; it outlives the task, as workers serve many."""
     split, known = regex.compile(bpe.pattern), {}
 
-    def encode_new(stretches: list[str]) -> list[bytes]:
+    def encode_new(stretches: list[str]) -> list[list[int]]:
         cut = [split.findall(stretch) for stretch in stretches]
         new = list({piece for pieces in cut for piece in pieces if piece not in known})
         for piece, ids in zip(new, bpe.encode_pieces([piece.encode() for piece in new]), strict=True):
-            known[piece] = array("i", ids).tobytes()
-        found = [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+            known[piece] = ids
+        found = [known[pieces[0]] if len(pieces) == 1 else [i for piece in pieces for i in known[piece]] for pieces in cut]
         for piece in new[max(0, MOST_REMEMBERED - (len(known) - len(new))) :]:
             del known[piece]
         return found
@@ -205,23 +224,26 @@ def _remembered(bpe: ByteBpe) -> TokenMemory:
     return TokenMemory(encode_new)
 
 
-def _id_lists(memory: TokenMemory, texts: list[str | None], end: list[int]) -> pa.ListArray:
-    found = [np.concatenate([memory.encode(text or ""), np.array(end, np.int32)]) for text in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+def _with_end(ids: np.ndarray, offsets: np.ndarray, end: int | None) -> tuple[np.ndarray, np.ndarray]:
+    if end is None:
+        return ids, offsets
+    return np.insert(ids, offsets[1:], end), offsets + np.arange(len(offsets))
+
+
+def token_arrays(memory: TokenMemory, texts: Iterator[pa.Array], end: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of some texts after another, each followed by ``end``, with the places where texts begin."""
+    for part in (part for column in texts for part in array_slices(column)):
+        yield _with_end(*memory.encode(part), end)
 
 
-def token_arrays(memory: TokenMemory, texts: Iterator[pa.Array], end: list[int]) -> Iterator[pa.Array]:
-    """The ids of each text, followed by ``end``, as list arrays."""
-    for part in (part for column in texts for part in slices(column)):
-        yield _id_lists(memory, part, end)
+def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def _bytes_of(tokens: dict[int, bytes], ids: pa.ListArray) -> list[bytes]:
-    """The bytes of each list of ids; none for NULL."""
-    flat = ids.flatten().to_numpy().tolist()
-    ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()).tolist()
-    return [b"".join(map(tokens.__getitem__, flat[start:end])) for start, end in zip([0, *ends], ends, strict=False)]
+def _bytes_of(tokens: dict[int, bytes], ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The bytes of each text's ids."""
+    flat, ends = ids.tolist(), offsets.tolist()
+    return [b"".join(map(tokens.__getitem__, flat[start:end])) for start, end in pairwise(ends)]
 
 
 def encode(bpe: ByteBpe, text: Column | str) -> Column:
@@ -229,7 +251,8 @@ def encode(bpe: ByteBpe, text: Column | str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from token_arrays(_remembered(bpe), texts, [])
+        for found in token_arrays(_remembered(bpe), texts):
+            yield id_lists(*found)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
@@ -241,11 +264,20 @@ def decode(bpe: ByteBpe, ids: Column | str) -> Column:
     @F.arrow_udf("binary")
     def texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in arrays:
-            yield pa.array(_bytes_of(tokens, column), pa.binary())
+            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())])
+            yield pa.array(_bytes_of(tokens, column.flatten().to_numpy(), offsets), pa.binary())
 
     return texts(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def _checked(bpe: ByteBpe, texts: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, list[bytes]]]:
+    """Some texts after another with their ids and the bytes that these decode to."""
+    memory = _remembered(bpe)
+    for part in (part for column in texts for part in array_slices(column)):
+        ids, offsets = memory.encode(part)
+        yield part, ids, offsets, _bytes_of(bpe.tokens, ids, offsets)
+
+
 def encode_checked(bpe: ByteBpe, text: Column | str) -> Column:
     """Struct of a text's ``ids``, as by ``encode``, and ``round_trip``: whether they decode to the text again.
 
@@ -254,10 +286,26 @@ def encode_checked(bpe: ByteBpe, text: Column | str) -> Column:
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def checked(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory = _remembered(bpe)
-        for part in (part for column in texts for part in slices(column)):
-            ids = _id_lists(memory, part, [])
-            same = [found == (text or "").encode() for found, text in zip(_bytes_of(bpe.tokens, ids), part, strict=True)]
-            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
+        for part, ids, offsets, decoded in _checked(bpe, texts):
+            same = pc.equal(pc.fill_null(part, "").cast(pa.binary()), pa.array(decoded, pa.binary()))
+            yield pa.StructArray.from_arrays([id_lists(ids, offsets), same], ["ids", "round_trip"])
 
     return checked(F.col(text) if isinstance(text, str) else text)
+
+
+def encode_digests(bpe: ByteBpe, text: Column | str) -> Column:
+    """Struct of a text's ``n_tokens``, ``ids_sha256`` over its decimal ids joined by commas, and ``decoded_sha256``.
+
+    The second digest is that of the bytes that the ids decode to. Only digests leave the worker,
+    which makes this the cheap way to compare two encodings of a corpus.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, ids, offsets, decoded in _checked(bpe, texts):
+            numbers, ends = ids.tolist(), offsets.tolist()
+            joined = [sha256(",".join(map(str, numbers[start:end])).encode()).hexdigest() for start, end in pairwise(ends)]
+            columns = [pa.array(np.diff(offsets)), pa.array(joined, pa.string()), pa.array([sha256(x).hexdigest() for x in decoded], pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(F.col(text) if isinstance(text, str) else text)

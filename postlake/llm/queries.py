@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.byte_bpe import ByteBpe, decode, encode
+from postlake.llm.byte_bpe import ByteBpe, encode_digests
 from postlake.llm.decontamination import leaked_items, question_and_answer
 from postlake.llm.language import fit_language_model, predict_language
 from postlake.llm.language_model import score_texts
@@ -67,14 +67,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of each document's token ids and of the bytes they decode to."""
     bpe = ByteBpe.load(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = _table(spark, root, "documents").select("doc_id", encode(bpe, "text").alias("ids"))
-    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(bpe, "ids"), 256).alias("decoded_sha256"),
-    )
+    return _table(spark, root, "documents").select("doc_id", encode_digests(bpe, "text").alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Compact token files: ids in document order, Huffman-coded, readable block by block.
 
-Ids are counted over the whole corpus, and the counts give a canonical prefix code of at most 16
-bits, which its code lengths describe completely. Documents are sorted by id and packed into blocks
-of whole documents, each a row of a Parquet table that holds
+Ids are counted over the whole corpus, and the counts give a canonical prefix code of limited length,
+which its code lengths describe completely. Each document is coded by itself, so that only codes are
+shuffled. Documents are then sorted by id and packed into blocks of whole documents, each a row of a
+Parquet table that holds
 
 * ``part`` and ``block``, its place: parts are ranges of document ids, blocks count within one;
 * ``before`` and ``n_tokens``: ids ahead of it in its part, and ids in it;
 * ``doc_ids`` and ``lengths``: its documents and the number of ids of each;
-* ``checkpoints``: the bit at which every 256th id starts;
-* ``payload``: the codes, most significant bit first.
+* ``checkpoints``: the bit at which every 256th id of a document starts, its first one included;
+* ``payload``: the codes, most significant bit first; documents start at whole 32-bit words.
 
-A second table, ``lengths``, holds the code lengths. A reader looks 16 bits up in one table to get an
-id and its length, and follows all checkpoints of a block side by side.
+A second table, ``lengths``, holds the code lengths. A reader looks the next bits up in one table to
+get an id and its length, and follows all checkpoints of a block side by side.
 """
 
 from __future__ import annotations
@@ -19,32 +20,52 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.byte_bpe import TokenMemory, token_arrays
+from postlake.llm.byte_bpe import SPLIT_PATTERN, TokenMemory, id_lists, token_arrays
 
-MOST_BITS = 16
+MOST_BITS = 16  # more if the corpus has more distinct ids than that many bits can tell apart
 CHECKPOINT = 256
-BLOCK_TOKENS = 1 << 16
+BLOCK_TOKENS = 1 << 18
+LONG_STRETCH = 500
 
 BLOCKS = "part int, block int, before long, n_tokens long, doc_ids array<long>, lengths array<int>, checkpoints array<long>, payload binary"
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself, or the next free one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in shown)
+    return {**{chr(byte): byte for byte in shown}, **{chr(256 + i): byte for i, byte in enumerate(hidden)}}
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> TokenMemory:
+def token_memory(definition: str) -> TokenMemory:
+    """What a worker remembers of a byte-level tokenizer, given by its JSON definition.
+
+    Short stretches without white space inside go to a second library, which gives the same ids from
+    the same vocabulary in a fifth of the time. It can't take long runs of white space.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, alphabet = Tokenizer.from_str(definition), _byte_alphabet()
     tokenizer.encode_special_tokens = True
+    ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    quick = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def encode_new(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.int32).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_new(texts: list[str]) -> list[list[int]]:
+        if max(map(len, texts)) > LONG_STRETCH:
+            return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return list(map(quick, texts))
 
     return TokenMemory(encode_new)
 
@@ -56,18 +77,21 @@ def tokenize(path: str, text: Column | str, end: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from token_arrays(_tokenizer(definition), texts, [end])
+        for found in token_arrays(token_memory(definition), texts, end):
+            yield id_lists(*found)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
-    """Optimal prefix-code lengths of at most ``most`` bits, 0 for ids that don't occur (package-merge)."""
+    """Optimal prefix-code lengths of at most ``most`` bits, 0 for ids that don't occur (package-merge).
+
+    More than ``2 ** most`` ids get as many bits as it takes to tell them apart.
+    """
     used = np.flatnonzero(counts)
     if len(used) < 2:
         return (counts > 0).astype(np.uint8)
-    if len(used) > 1 << most:
-        raise ValueError(f"{len(used)} ids don't fit codes of {most} bits")
+    most = max(most, (len(used) - 1).bit_length())
     order = used[np.argsort(counts[used], kind="stable")]
     weights = counts[order].astype(np.float64)
     level, real = weights, [np.ones(len(order), bool)]
@@ -89,37 +113,51 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in order of length, then id; each continues from the last."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    codes = np.zeros(len(lengths), np.int64)
-    steps = 1 << (MOST_BITS - lengths[order].astype(np.int64))
-    codes[order] = (np.cumsum(steps) - steps) >> (MOST_BITS - lengths[order].astype(np.int64))
+    codes, unused = np.zeros(len(lengths), np.int64), int(lengths.max(initial=0)) - lengths[order].astype(np.int64)
+    steps = 1 << unused
+    codes[order] = (np.cumsum(steps) - steps) >> unused
     return codes
 
 
-def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The ids' codes end to end, and the bit at which every ``CHECKPOINT``-th starts."""
-    size = lengths[ids].astype(np.int64)
-    starts = np.cumsum(size) - size
+def pack(ids: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Code the documents that start at ``offsets``, each from a whole word on.
+
+    Returns the words, where each document's begin (in bytes), and the bits within it at which every
+    ``CHECKPOINT``-th id starts, with the number of these for each document.
+    """
+    size, counts = lengths[ids].astype(np.int64), np.diff(offsets)
+    ends = np.concatenate([[0], np.cumsum(size)])
+    words = np.concatenate([[0], np.cumsum((np.diff(ends[offsets]) + 31) >> 5)])
+    within = ends[:-1] - np.repeat(ends[offsets[:-1]], counts)
+    starts = within + np.repeat(words[:-1] << 5, counts)
     word, shift = starts >> 5, 64 - (starts & 31) - size
     placed = codes[ids].astype(np.uint64) << shift.astype(np.uint64)
-    n = int(word[-1]) + 2 if len(ids) else 0
     # codes never overlap, so adding them up sets each bit once
-    high = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), n)
-    low = np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), n)
-    return (high + low).astype(np.uint64).astype(">u4").tobytes(), starts[::CHECKPOINT]
-
-
-def unpack(payload: bytes, checkpoints: np.ndarray, n: int, by_code: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ``n`` ids of a block; ``by_code`` has the id for every 16 bits that may come next."""
+    high = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), words[-1] + 1)
+    low = np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), words[-1] + 1)
+    marked = (np.arange(len(ids)) - np.repeat(offsets[:-1], counts)) % CHECKPOINT == 0
+    payload = (high + low[: len(high)]).astype(np.uint64).astype(">u4")[:-1].tobytes()
+    return payload, words * 4, within[marked], -(-counts // CHECKPOINT)
+
+
+def unpack(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, by_code: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ids of a block's documents, of ``sizes`` ids each; ``by_code`` has the id for all bits that may come next."""
+    bits, pieces = len(by_code).bit_length() - 1, -(-sizes // CHECKPOINT)
+    stretches = np.full(len(checkpoints), CHECKPOINT)
+    filled = pieces > 0
+    stretches[np.cumsum(pieces)[filled] - 1] = (sizes[filled] - 1) % CHECKPOINT + 1
+    longest_first = np.argsort(-stretches, kind="stable")
+    left, at = stretches[longest_first], checkpoints[longest_first]
     data = np.frombuffer(payload + bytes(8), ">u4").astype(np.uint64)
-    ids, at = np.zeros((len(checkpoints), CHECKPOINT), np.int32), checkpoints.copy()
-    for step in range(min(n, CHECKPOINT)):
-        if step == n - (len(checkpoints) - 1) * CHECKPOINT:
-            at = at[:-1]  # the last stretch ends here
+    ids = np.zeros((len(checkpoints), CHECKPOINT), np.int32)
+    for step in range(int(stretches.max(initial=0))):
+        at = at[: np.searchsorted(-left, -step)]  # the other stretches have ended
         word = at >> 5
-        window = (data[word] << np.uint64(32) | data[word + 1]) >> (48 - (at & 31)).astype(np.uint64)
-        ids[: len(at), step] = found = by_code[(window & np.uint64(0xFFFF)).astype(np.int64)]
+        window = (data[word] << np.uint64(32) | data[word + 1]) >> (64 - bits - (at & 31)).astype(np.uint64)
+        found = by_code[(window & np.uint64(len(by_code) - 1)).astype(np.int64)]
+        ids[longest_first[: len(at)], step] = found
         at = at + lengths[found]
-    return ids.reshape(-1)[:n]
+    return ids[np.arange(CHECKPOINT) < stretches[:, None]]
 
 
 def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "ids") -> None:
@@ -142,25 +180,37 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(1)
+            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy().astype(np.int64))])
+            payload, starts, checkpoints, marks = pack(ids.flatten().to_numpy(), offsets, lengths, codes)
+            coded = pa.array([payload[start:end] for start, end in pairwise(starts.tolist())], pa.binary())
+            marked = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(marks)]).astype(np.int32), checkpoints)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), marked, coded], ["_id", "_n", "_marks", "_coded"])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            ids = batch.column(1)
-            ends = ids.offsets.to_numpy().astype(np.int64)
-            flat, ends = ids.flatten().to_numpy(), ends - ends[0]
-            start = 0
-            while start < len(ids):
+            doc_ids, sizes, marks, coded = batch.columns
+            sizes = sizes.to_numpy()
+            ends, start = np.concatenate([[0], np.cumsum(sizes)]), 0
+            while start < len(sizes):
                 stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_TOKENS, "right")) - 1)
-                payload, checkpoints = pack(flat[ends[start] : ends[stop]], lengths, codes)
+                some, marked = coded.slice(start, stop - start), marks.slice(start, stop - start)
+                bits = np.cumsum(pc.binary_length(some).to_numpy().astype(np.int64)) * 8
+                base = np.repeat(np.concatenate([[0], bits[:-1]]), pc.list_value_length(marked).to_numpy())
                 n = int(ends[stop] - ends[start])
-                row = [part, block, before, n, batch.column(0).slice(start, stop - start).to_pylist(), np.diff(ends[start : stop + 1]).astype(np.int32), checkpoints, payload]
+                row = [part, block, before, n, doc_ids.slice(start, stop - start).to_pylist(), sizes[start:stop].astype(np.int32), marked.flatten().to_numpy() + base, b"".join(some.to_pylist())]
                 kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], [x.split()[0] for x in BLOCKS.split(", ")])
                 start, block, before = stop, block + 1, before + n
 
+    keyed = documents.select(F.col(id_col).cast("long").alias("_id"), F.col(ids_col).alias("_ids"))
+    coded = keyed.mapInArrow(code, "_id long, _n long, _marks array<long>, _coded binary").withColumn("_hash", F.xxhash64("_coded"))
     order = ["_id", "_n", "_hash"]
-    keyed = documents.select(F.col(id_col).cast("long").alias("_id"), F.col(ids_col).alias("_ids"), F.size(ids_col).alias("_n"), F.xxhash64(ids_col).alias("_hash"))
-    keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("_id", "_ids").mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    placed = coded.repartitionByRange(*order).sortWithinPartitions(*order).drop("_hash")
+    placed.mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
     documents.sparkSession.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/lengths")
 
 
@@ -170,17 +220,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian 32-bit integers.
     """
     lengths = np.frombuffer(bytes(spark.read.parquet(f"{path}/lengths").first()["lengths"]), np.uint8).astype(np.int64)
-    codes, used = canonical_codes(lengths), np.flatnonzero(lengths)
-    by_code = np.zeros(1 << MOST_BITS, np.int32)
-    ordered = used[np.argsort(codes[used] << (MOST_BITS - lengths[used]))]
-    filled = np.repeat(ordered, 1 << (MOST_BITS - lengths[ordered]))
+    codes, used, bits = canonical_codes(lengths), np.flatnonzero(lengths), int(lengths.max(initial=0))
+    by_code = np.zeros(1 << bits, np.int32)
+    ordered = used[np.argsort(codes[used] << (bits - lengths[used]))]
+    filled = np.repeat(ordered, 1 << (bits - lengths[ordered]))
     by_code[: len(filled)] = filled
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ahead, n, doc_ids, sizes, checkpoints, payload in zip(*(batch.column(i) for i in range(6)), strict=True):
-                ids = unpack(payload.as_py(), checkpoints.values.to_numpy(), n.as_py(), by_code, lengths).astype("<u4").tobytes()
+            for ahead, doc_ids, sizes, checkpoints, payload in zip(*batch.columns, strict=True):
                 sizes = sizes.values.to_numpy().astype(np.int64)
+                ids = unpack(payload.as_py(), checkpoints.values.to_numpy(), sizes, by_code, lengths).astype("<u4").tobytes()
                 ends = np.cumsum(sizes)
                 texts = pa.array([ids[4 * (end - size) : 4 * end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(ahead.as_py() + ends - sizes), pa.array(sizes), texts], ["doc_id", "start", "n_tokens", "ids"])
@@ -188,7 +238,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("_n"))  # a row per range of ids
     ahead = F.sum("_n").over(Window.orderBy("part")) - F.col("_n")
-    placed = blocks.join(parts.select("part", ahead.alias("_ahead")), "part")
-    return placed.select((F.col("_ahead") + F.col("before")).alias("ahead"), "n_tokens", "doc_ids", "lengths", "checkpoints", "payload").mapInArrow(
+    placed = blocks.join(F.broadcast(parts.select("part", ahead.alias("_ahead"))), "part")  # as many rows as files
+    return placed.select((F.col("_ahead") + F.col("before")).alias("ahead"), "doc_ids", "lengths", "checkpoints", "payload").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids binary"
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = re.compile(rb"[ \t-\r]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +39,17 @@ def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[list]:
         yield held
 
 
+def array_slices(column: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+    """A text or binary column in order, in slices of about ``size`` bytes and one value at least."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield column.slice(start, stop - start)
+        start = stop
+
+
 class WordNumbers(dict):
     """Numbers words from 0 in the order in which they first appear; ``new`` lists the unseen ones.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -10,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -75,6 +77,15 @@ def test_checked_encoding_equals_plain_encoding(spark, bpe):
         assert row.checked.ids == row.ids and row.checked.round_trip
 
 
+def test_encoding_digests_equal_those_of_the_encoding(spark, bpe):
+    docs = spark.createDataFrame([("one  two",), ("",), (None,), ("caf\u00e9 \U0001f600\n\n x",), ("ab " * 3000,)], "text string")
+    found = docs.select("text", byte_bpe.encode(bpe, "text").alias("ids"), byte_bpe.encode_digests(bpe, "text").alias("d")).collect()
+    for row in found:
+        assert row.d.n_tokens == len(row.ids)
+        assert row.d.ids_sha256 == hashlib.sha256(",".join(map(str, row.ids)).encode()).hexdigest()
+        assert row.d.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
 def test_neighbours_are_exact_in_ties_and_reach_recall(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(1500, 32))
@@ -218,6 +229,26 @@ def test_token_files_round_trip(spark, work):
     assert lengths.max() <= token_files.MOST_BITS and (0.5 ** lengths.astype(float)).sum() == 1
 
 
+def test_token_ids_equal_the_library_of_the_tokenizer_file(spark):
+    public = tokenizers.Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    public.encode_special_tokens = True
+    pick, signs = random.Random(4), "a b\n\t\r\x0b\x1c\x85\xa0\u3000\u200b \u00e9 \u00df 1 \u00b2 's 't . , ! \u65e5 \U0001f600 \0".replace("  ", " ")
+    texts = ["".join(pick.choices(signs, k=pick.randint(1, 30))) for _ in range(3000)]
+    texts += ["", " ", " a", "a ", "<|endoftext|> x", " " * 300_000, "\n" * 300_000, "a" * 30_000 + " b", _prose(7, 60_000)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    found = rows.select("text", token_files.tokenize(f"{TOKENIZERS}/byte_bpe_50k.json", "text", end=2).alias("ids")).collect()
+    assert all(r.ids == [*public.encode(r.text or "", add_special_tokens=False).ids, 2] for r in found)
+
+
+def test_token_files_hold_large_vocabularies_and_no_documents(spark, work):
+    ids = spark.range(70).select(F.col("id").alias("doc_id"), F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999).cast("array<int>").alias("ids"))
+    token_files.write_token_files(ids, f"{work}/large")
+    back = token_files.read_token_files(spark, f"{work}/large").collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in back} == {r.doc_id: r.ids for r in ids.collect()}
+    token_files.write_token_files(ids.limit(0), f"{work}/none")
+    assert token_files.read_token_files(spark, f"{work}/none").isEmpty()
+
+
 def test_languages_are_told_apart_and_junk_rejected(spark):
     speech = {"x": "ka to mi ra", "y": "schu ver ten burg", "z": "ción mente ado ez"}
     rows = [(i, _prose(i, 30, s), lang) for i in range(60) for lang, s in speech.items()]

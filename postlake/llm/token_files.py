@@ -160,6 +160,16 @@ def unpack(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, by_code:
     return ids[np.arange(CHECKPOINT) < stretches[:, None]]
 
 
+def _by_size(batch: pa.RecordBatch, ids: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts whose second column holds about as many ``ids``, and one row at least."""
+    ends = np.cumsum(pc.list_value_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ids, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "ids") -> None:
     """Write the ids of ``documents`` (an array of non-negative ints each) in ascending order of ``id_col``.
 
@@ -181,13 +191,13 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     codes = canonical_codes(lengths)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(1)
+        for some in (some for batch in batches for some in _by_size(batch, 1 << 19)):
+            ids = some.column(1)
             offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy().astype(np.int64))])
             payload, starts, checkpoints, marks = pack(ids.flatten().to_numpy(), offsets, lengths, codes)
             coded = pa.array([payload[start:end] for start, end in pairwise(starts.tolist())], pa.binary())
             marked = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(marks)]).astype(np.int32), checkpoints)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), marked, coded], ["_id", "_n", "_marks", "_coded"])
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(np.diff(offsets)), marked, coded], ["_id", "_n", "_marks", "_coded"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0

@@ -177,6 +177,7 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_memory.cache_clear()  # workers live on after tokenizing, and need the room for coding
         total = np.zeros(1, np.int64)
         for batch in batches:
             some = np.bincount(batch.column(0).flatten().to_numpy())

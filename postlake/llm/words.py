@@ -39,7 +39,7 @@ def slices(column: pa.Array, size: int = 1 << 22) -> Iterator[list]:
         yield held
 
 
-def array_slices(column: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+def array_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """A text or binary column in order, in slices of about ``size`` bytes and one value at least."""
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64))
     start = 0

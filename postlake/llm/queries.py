@@ -18,6 +18,7 @@ from postlake.llm.language_model import score_texts
 from postlake.llm.licenses import find_licenses, license_templates
 from postlake.llm.near_duplicates import near_duplicate_groups
 from postlake.llm.neighbours import nearest_neighbours
+from postlake.llm.packing import cut_documents, pack_pieces
 from postlake.llm.token_files import read_token_files, tokenize, write_token_files
 from postlake.llm.toxicity import fit_toxicity_model, toxicity
 from postlake.llm.url_filter import judge_urls, url_host, url_path
@@ -110,3 +111,11 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     _table(spark, root, "documents").select("doc_id", ids.alias("ids")).write.parquet(f"{work}/ids")
     write_token_files(spark.read.parquet(f"{work}/ids"), f"{work}/files")
     return read_token_files(spark, f"{work}/files").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of a document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = cut_documents(_table(spark, root, "documents"), file.read(), capacity=2048, end=0)
+    placed = pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=2048)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.byte_bpe import ByteBpe, encode_digests
 from postlake.llm.decontamination import leaked_items, question_and_answer
+from postlake.llm.divergence import source_divergence
 from postlake.llm.language import fit_language_model, predict_language
 from postlake.llm.language_model import score_texts
 from postlake.llm.licenses import find_licenses, license_templates
@@ -119,3 +120,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
         pieces = cut_documents(_table(spark, root, "documents"), file.read(), capacity=2048, end=0)
     placed = pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=2048)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and the terms that mark it."""
+    return source_divergence(_table(spark, root, "documents"))

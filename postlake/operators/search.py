@@ -6,9 +6,9 @@ half-open window, newest first and capped. Rows are returned unchanged and
 repeated archive rows count separately.
 
 Recency reads the instant the date text denotes, with its UTC offset; rows
-without a readable instant sort last; ties go to the larger id. The final
-tie-breaker is a hash of the whole row, so the order is fixed even between
-different rows that share date and id, while exact repeats stay interchangeable.
+without a readable instant sort last. Ties go to the larger id, then to the
+larger counts and the larger values of the other columns, so only exact repeats
+stay interchangeable.
 """
 
 from __future__ import annotations
@@ -21,27 +21,18 @@ from postlake.operators.ranking import first_n, number_rows, prune_to_top_n, ran
 from postlake.schemas import ARCHIVE_COLUMNS
 
 
-def newest_first(date_col: str = "date", id_col: str = "id") -> list[Column]:
-    """Sort order: newest instant first (unreadable last), larger id, then the row itself.
+COUNTS = ["likeCount", "retweetCount", "replyCount", "quoteCount"]
 
-    Between stored versions of one post (same id and date) the one with the
-    larger counts, i.e. the later observation, comes first; the remaining
-    columns and finally a row hash make the order total.
-    """
-    counts = ["likeCount", "retweetCount", "replyCount", "quoteCount", "user.followersCount", "user.friendsCount"]
-    texts = ["rawContent", "lang", "sourceLabel", "user.displayname", "user.username", "user.location", date_col]
-    ids = ["conversationId", "inReplyToTweetId"]
-    return [
-        post_instant(date_col).desc_nulls_last(),
-        F.col(id_col).desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in counts],
-        *[F.col(c).asc_nulls_last() for c in texts + ids],
-        F.col("_row_hash").asc(),
-    ]
+
+def _version_order() -> list[Column]:
+    """Stored versions of one post: larger counts first, i.e. the later observation, then the other columns in order."""
+    others = [c for c in ARCHIVE_COLUMNS if c != "id" and c not in COUNTS]
+    return [F.col(c).desc_nulls_last() for c in COUNTS + others]
 
 
-def _with_row_hash(df: DataFrame) -> DataFrame:
-    return df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]))
+def newest_first() -> list[Column]:
+    """Sort order: newest instant first (unreadable last), larger id, then the order of versions."""
+    return [post_instant("date").desc_nulls_last(), F.col("id").desc_nulls_last(), *_version_order()]
 
 
 def filter_hashtag(archive: DataFrame, tag: str) -> DataFrame:
@@ -102,13 +93,12 @@ def cap_results(posts: DataFrame, max_rows: int | None, with_rank: bool = True)
     """
     order = newest_first()
     if max_rows:
-        ranked = first_n(_with_row_hash(_recent_enough(posts, max_rows)), order, max_rows)
+        ranked = first_n(_recent_enough(posts, max_rows), order, max_rows)
     else:
-        ranked = rank_all(_with_row_hash(posts), order)
-    out = ranked.drop("_row_hash")
+        ranked = rank_all(posts, order)
     if not with_rank:
-        return out.drop("rank")
-    return out.withColumn("rank", F.col("rank").cast("int"))
+        return ranked.drop("rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def search_posts(
@@ -142,27 +132,36 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
     return runs.where(is_valid_tag("search_tag"))
 
 
-def match_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
+def archive_keys(runs: DataFrame, archive: DataFrame) -> DataFrame:
+    """What a search needs of each archive row that carries a hashtag of some run, and a key to find it again.
+
+    ``_version`` numbers the rows of one post, best first, so (id, ``_version``) names a row and also
+    settles every tie behind instant and id. Few rows share an id, however popular a hashtag is.
+    """
+    tags = runs.select(F.lower("search_tag").alias("_tag")).distinct()
+    wanted = (
+        archive.select("id", F.explode(lower_tag_set("hashtags")).alias("_tag")).join(tags, "_tag", "left_semi").select("id").distinct()
+    )
+    versions = Window.partitionBy("id").orderBy(*_version_order())
+    return archive.join(wanted, "id", "left_semi").withColumn("_version", F.row_number().over(versions))
+
+
+def match_runs(runs: DataFrame, keys: DataFrame) -> DataFrame:
     """Every (run, archive row) match of the given runs, before any cap.
 
     The window test is a range join, made an equi-join: each run is expanded
     into the days of its window (a feed run's open window ends at the
     archive's last day), each archive row into its distinct lower-cased
     hashtags, and the two meet on (tag, day). The join therefore emits only
-    true matches, never every post of a hot tag for every run of it; the
-    archive is scanned once for all runs, and the language test follows the
-    join. Rows carry the run's cap in ``_cap`` (NULL for none).
+    true matches, never every post of a hot tag for every run of it. Rows hold
+    what ranking needs (``id``, ``_version``, ``_instant``) and the run's cap in
+    ``_cap`` (NULL for none), none of the post's text.
     """
-    a = (
-        _with_row_hash(archive)
-        .select(
-            "*",
-            F.explode(lower_tag_set("hashtags")).alias("_tag"),
-            F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd").alias("_day"),
-        )
-        .where(F.col("_day").isNotNull())
+    day = F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd")
+    a = keys.where(day.isNotNull()).select(
+        "id", "_version", post_instant("date").alias("_instant"), "lang", F.explode(lower_tag_set("hashtags")).alias("_tag"), day.alias("_day")
     )
-    last_day = archive.agg(F.max(F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd"))).scalar()
+    last_day = keys.agg(F.max(day)).scalar()
     since = F.try_to_date("since_date", "yyyy-MM-dd")
     is_search = F.col("mode") == F.lit("search")
     end = F.when(is_search, F.date_sub(F.try_to_date("until_date", "yyyy-MM-dd"), 1)).otherwise(last_day)
@@ -175,20 +174,29 @@ def match_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
         F.when(F.col("max_rows") > 0, F.col("max_rows")).alias("_cap"),
         F.explode(days).alias("_day"),
     )
-    return a.join(r, ["_tag", "_day"]).where(~F.col("_is_search") | (F.col("lang") == F.col("_run_lang")))
+    matched = a.join(r, ["_tag", "_day"]).where(~F.col("_is_search") | (F.col("lang") == F.col("_run_lang")))
+    return matched.select("run_id", "id", "_version", "_instant", "_day", "_cap")
+
+
+def ranked_matches(runs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The matches that each run keeps, with their ``rank`` in it: (``run_id``, ``rank``, ``id``, ``_version``, ``_day``, ``_cap``).
+
+    The per-run cap is applied by a salted top-k (exact) and the survivors are
+    numbered per run by range partitioning, so neither a hot tag nor an
+    uncapped run lands in one task.
+    """
+    order = [F.col("_instant").desc_nulls_last(), F.col("id").desc_nulls_last(), F.col("_version")]
+    pruned = prune_to_top_n(match_runs(runs, keys), ["run_id"], order, F.col("_cap"))
+    ranked = number_rows(pruned, ["run_id"], order)
+    return ranked.where(F.col("_cap").isNull() | (F.col("rank") <= F.col("_cap"))).drop("_instant")
 
 
 def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
     """Run every given fetch run's search over the archive in one job.
 
-    Matches come from :func:`match_runs`. The per-run cap is applied by a
-    salted top-k (exact) and the survivors are numbered per run by range
-    partitioning, so neither a hot tag nor an uncapped run lands in one task.
-    Output: ``run_id``, ``rank`` and the archive columns.
+    Posts are matched and ranked by narrow keys; only the kept ones fetch their
+    other columns, in one join. Output: ``run_id``, ``rank`` and the archive columns.
     """
-    matched = match_runs(runs, archive)
-    order = newest_first()
-    pruned = prune_to_top_n(matched, ["run_id"], order, F.col("_cap"))
-    ranked = number_rows(pruned, ["run_id"], order)
-    kept = ranked.where(F.col("_cap").isNull() | (F.col("rank") <= F.col("_cap")))
-    return kept.select("run_id", F.col("rank").cast("int"), *ARCHIVE_COLUMNS)
+    keys = archive_keys(runs, archive)
+    kept = ranked_matches(runs, keys).select("run_id", F.col("rank").cast("int"), "id", "_version")
+    return kept.join(keys, ["id", "_version"]).select("run_id", "rank", *ARCHIVE_COLUMNS)

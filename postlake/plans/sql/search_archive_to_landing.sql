@@ -6,7 +6,7 @@ WITH matches AS (
     AND CAST(CASE WHEN regexp_full_match(substr(a.date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(a.date, 1, 10), '%Y-%m-%d') END AS DATE) >= TRY_CAST(r.since_date AS DATE)
     AND (r.mode <> 'search' OR (CAST(CASE WHEN regexp_full_match(substr(a.date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(a.date, 1, 10), '%Y-%m-%d') END AS DATE) < TRY_CAST(r.until_date AS DATE) AND a.lang = r.lang))
 ), ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') DESC NULLS LAST, id DESC NULLS LAST, likeCount DESC NULLS LAST, retweetCount DESC NULLS LAST, replyCount DESC NULLS LAST, quoteCount DESC NULLS LAST, "user".followersCount DESC NULLS LAST, "user".friendsCount DESC NULLS LAST, rawContent ASC NULLS LAST, lang ASC NULLS LAST, sourceLabel ASC NULLS LAST, "user".displayname ASC NULLS LAST, "user".username ASC NULLS LAST, "user".location ASC NULLS LAST, date ASC NULLS LAST, conversationId ASC NULLS LAST, inReplyToTweetId ASC NULLS LAST) AS INTEGER) AS rank FROM matches
+  SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') DESC NULLS LAST, id DESC NULLS LAST, likeCount DESC NULLS LAST, retweetCount DESC NULLS LAST, replyCount DESC NULLS LAST, quoteCount DESC NULLS LAST, date DESC NULLS LAST, rawContent DESC NULLS LAST, lang DESC NULLS LAST, hashtags DESC NULLS LAST, conversationId DESC NULLS LAST, inReplyToTweetId DESC NULLS LAST, sourceLabel DESC NULLS LAST, "user" DESC NULLS LAST) AS INTEGER) AS rank FROM matches
 ), latest AS (
   SELECT search_tag, arg_max(run_id, (run_at, run_id)) AS run_id
   FROM fetch_runs WHERE coalesce(regexp_full_match(search_tag, '[\p{L}\p{Nd}_]+'), false) GROUP BY search_tag

@@ -159,6 +159,45 @@ def test_malformed_and_blank_lines(spark):
     assert parsed == {1: (False, 1), 2: (True, None), 3: (True, None), 4: (True, None), 5: (True, None), 8: (False, None)}
 
 
+# Lines that are not one JSON object, and values of unexpected types, made up for the tests.
+NOT_ONE_OBJECT = ['{"id": 1} trailing', '{"id":10}{"id":11}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":1}}', '{"id":1}] {}', '{"id":1,"id":2}', "{'id':1}", "5", '"x"']
+
+
+def test_a_line_must_be_one_json_object(spark, tmp_path):
+    lines = [*NOT_ONE_OBJECT, ' {"id": 7, "rawContent": "}]"} ']
+    parsed = parse_post_lines(spark.createDataFrame([(1, "t", i, x) for i, x in enumerate(lines)], LANDING_LINE), keep=["line_no"])
+    assert {r.line_no: r.id for r in parsed.collect() if not r.is_malformed} == {len(NOT_ONE_OBJECT): 7}
+    (tmp_path / "batch.jsonl").write_text("\n".join([*lines, "", " "]))
+    from postlake.sources.jsonl import read_posts_jsonl
+
+    scanned = read_posts_jsonl(spark, str(tmp_path / "batch.jsonl")).collect()
+    assert sorted((r.id or 0, r.rawContent) for r in scanned if r.id) == [(7, "}]")] and len(scanned) == len(lines)
+
+
+def test_values_of_another_json_type_are_null(spark):
+    line = '{"id":"5","date":5,"rawContent":{"a":1},"lang":true,"hashtags":["a",1,null,["b"]],"retweetCount":1.5,"likeCount":99999999999999999999,"sourceLabel":"ok","user":{"username":7,"displayname":"D","followersCount":3}}'
+    lines = [line, '{"id":5,"hashtags":"a","user":["u"]}']
+    one, two = parse_post_lines(spark.createDataFrame([(1, "t", i, x) for i, x in enumerate(lines)], LANDING_LINE), keep=["line_no"]).orderBy("line_no").collect()
+    assert (one.id, one.date, one.rawContent, one.lang, one.retweetCount, one.likeCount, one.username) == (None,) * 7
+    assert (one.hashtags, one.sourceLabel, one.displayname, one.followersCount) == (["a", None, None, None], "ok", "D", 3)
+    assert (two.id, two.hashtags, two.username) == (5, None, None)
+
+
+def test_versions_of_a_post_rank_by_their_other_columns(spark):
+    from postlake.operators.search import cap_results, search_runs
+    from postlake.schemas import ARCHIVE_POST, FETCH_RUN
+
+    def post(likes=1, hashtags=("a",), client="App", user="u"):
+        return (1, "2024-12-01T10:00:00+00:00", "x", "pt", list(hashtags), 0, 0, likes, 0, None, None, client, (user, None, None, 9 - likes, 0))
+
+    best_first = [post(2), post(1, ("a", "b"), "B"), post(1, ("a", "b"), "A"), post(1, ("a",), "B", "v"), post(1, ("a",), "B", "u"), post(1, ("a",), None)]
+    archive = spark.createDataFrame(best_first[::-1] + best_first[:1], ARCHIVE_POST)
+    runs = spark.createDataFrame([(1, "A", "2024-12-01", None, None, None, "feed", None)], FETCH_RUN)
+    for found in (cap_results(archive, 100), cap_results(archive, None), search_runs(runs, archive)):
+        got = [(r.likeCount, r.hashtags, r.sourceLabel, r.user.username) for r in sorted(found.collect(), key=lambda r: r["rank"])]
+        assert got == [(p[7], p[4], p[11], p[12][0]) for p in best_first[:1] + best_first]
+
+
 def test_all_null_hashtags_keep_array_type(spark, tmp_path):
     path = tmp_path / "batch.jsonl"
     path.write_text('{"id": 1, "hashtags": null}\n{"id": 2}\n')

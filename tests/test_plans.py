@@ -60,10 +60,11 @@ def test_no_cross_or_nested_loop_joins(spark, small_lake, capsys, name):
 
 
 def test_batch_search_joins_on_tag_and_day(spark, small_lake, capsys):
-    from postlake.operators.search import accepted_runs, match_runs
+    from postlake.operators.search import accepted_runs, archive_keys, match_runs
     from postlake.sources.lake import fetch_runs, post_archive
 
-    matched = match_runs(accepted_runs(fetch_runs(spark, small_lake)), post_archive(spark, small_lake))
+    runs = accepted_runs(fetch_runs(spark, small_lake))
+    matched = match_runs(runs, archive_keys(runs, post_archive(spark, small_lake)))
     plan = _plan(matched, capsys)
     assert "NestedLoopJoin" not in plan
     assert re.search(r"Left keys \[2\]: \[_tag#\d+, _day#\d+\]", plan)

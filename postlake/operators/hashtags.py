@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import lower_tag_set, lower_tags_no_nulls, post_day
+from postlake.operators.ranking import top_n_per_group
+
+# Pieces of a text that name a hashtag, an account or a link, and words: a letter and what letters and accents follow.
+_NO_WORDS = r"(?U)(?<!\S)(?:[#@]|http)\S*"
+_WORD = r"(?<![\p{L}\p{M}])\p{L}[\p{L}\p{M}]*"
 
 # Pairs (a, b) with a < b from a sorted, duplicate-free array of tags.
 _PAIRS = (
@@ -68,3 +73,20 @@ def approx_top_hashtags(bronze: DataFrame, support: float = 0.01) -> DataFrame:
     return counts.where(F.col("_c") >= F.lit(support) * total).select(
         "hashtag", F.col("_c").cast("double").alias("posts_estimate")
     )
+
+
+def tag_word_cloud(bronze: DataFrame, n: int = 30) -> DataFrame:
+    """The ``n`` words that set each searched tag's posts apart from those of other tags.
+
+    A word weighs as much as the number of the tag's posts that hold it, times the logarithm of how
+    many tags there are for each tag that uses it. A word that every tag uses weighs nothing and is
+    left out. Ties go to the smaller word.
+    """
+    texts = bronze.where(F.col("post_id").isNotNull() & F.col("text").isNotNull()).select("search_tag", "post_id", "text").distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace("text", _NO_WORDS, " ")), F.lit(_WORD), 0))
+    counts = texts.select("search_tag", "post_id", F.explode(words).alias("word")).distinct().groupBy("search_tag", "word").agg(F.count(F.lit(1)).alias("posts"))
+    used = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_tags"))
+    every = texts.agg(F.count_distinct("search_tag")).scalar()
+    weighed = counts.join(used, "word").where(F.col("_tags") < every).withColumn("weight", F.col("posts") * F.ln(every / F.col("_tags")))
+    top = top_n_per_group(weighed, ["search_tag"], [F.col("weight").desc(), F.col("word").asc()], n)
+    return top.select("search_tag", "rank", "word", "posts", "weight")

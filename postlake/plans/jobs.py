@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators.gold import star_schema_consistency as check_star_schema
 from postlake.operators.search import accepted_runs
 from postlake.operators.silver import daily_engagement, dedupe_posts
-from postlake.plans import dag, gold, ingest, landing, refine
+from postlake.plans import dag, erasure, gold, ingest, landing, refine, tag_files
 from postlake.sources import lake
 
 
@@ -22,6 +22,15 @@ def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_bronze(spark, out)
 
 
+def ingest_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Land every run's lines as its tag's file, which replaces the tag's last, and load the files; return bronze."""
+    out = lake.new_work_dir(spark, "landing-folder")
+    runs = lake.fetch_runs(spark, root)
+    tag_files.land_tag_files(spark, runs, lake.landing_lines(spark, root), out)
+    tag_files.ingest_tag_files(spark, runs, out)
+    return ingest.read_bronze(spark, out)
+
+
 def ingest_log_report(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every accepted run; return the ingest log, one row per run."""
     out = ingest.ingest_lake(spark, root)
@@ -49,7 +58,15 @@ def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
 def tag_day_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver; return each tag-day partition's rows and stored bytes, to plan file compaction."""
     out, _ = _refreshed(spark, root, "partition-sizes")
-    return refine.partition_sizes(spark, out)
+    return refine.partition_sizes(spark, out).drop("files")
+
+
+def erase_authors(spark: SparkSession, root: str, usernames: tuple[str, ...] = ("robo_ofertas", "placar_ao_vivo")) -> DataFrame:
+    """Build every table from bronze, then erase the posts of ``usernames`` from all of them; return the tables' sizes."""
+    out = lake.new_work_dir(spark, "erasure")
+    ingest.store_bronze(spark, lake.bronze_posts(spark, root), out)
+    erasure.build_tables(spark, out)
+    return erasure.erase_authors(spark, out, usernames)
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:

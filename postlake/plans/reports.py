@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators import (
     archive as ops_archive,
     bronze as ops_bronze,
+    coverage,
     engagement,
     gold,
     graph,
     hashtags,
+    influence,
     learning,
     posts,
     quality,
@@ -379,3 +381,23 @@ def retweet_classifier(spark: SparkSession, root: str) -> DataFrame:
 def language_inference(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of held-out and unlabelled archive posts."""
     return learning.language_inference(lake.post_archive(spark, root))
+
+
+def plan_backfill_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Windows of days that no search has fetched in full, per lower-cased tag."""
+    return coverage.missing_search_windows(lake.fetch_runs(spark, root), lake.post_archive(spark, root))
+
+
+def likes_by_post_age(spark: SparkSession, root: str) -> DataFrame:
+    """The share of their highest like count that posts had at each age in days."""
+    return coverage.likes_by_post_age(lake.fetch_runs(spark, root), lake.landing_lines(spark, root))
+
+
+def tag_word_cloud(spark: SparkSession, root: str) -> DataFrame:
+    """The thirty words that set each searched tag's posts apart, with weights."""
+    return hashtags.tag_word_cloud(lake.bronze_posts(spark, root))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Authors by the replies they draw, where replies of influential authors weigh more."""
+    return influence.author_influence(lake.post_archive(spark, root))

@@ -77,6 +77,9 @@ LANDING_LINE = T.StructType(
     ]
 )
 
+# The control total of one run's landed file.
+LANDING_FILE = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("line_count", T.LongType())])
+
 # Bronze and silver share one 17-column layout.
 POST = T.StructType(
     [
@@ -180,6 +183,7 @@ TAG_TOTALS = T.StructType(
 LAKE_TABLES = {
     "fetch_runs": FETCH_RUN,
     "landing_lines": LANDING_LINE,
+    "landing_files": LANDING_FILE,
     "post_archive": ARCHIVE_POST,
     "bronze_posts": POST,
 }

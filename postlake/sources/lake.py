@@ -28,6 +28,10 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_lake_table(spark, root, "landing_lines")
 
 
+def landing_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_lake_table(spark, root, "landing_files")
+
+
 def post_archive(spark: SparkSession, root: str) -> DataFrame:
     return read_lake_table(spark, root, "post_archive")
 

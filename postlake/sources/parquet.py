@@ -87,6 +87,19 @@ def write_daily_partitioned(daily: DataFrame, path: str, dynamic: bool = False)
     _write_partitioned(daily.select(*DAILY_COLUMNS), path, DAILY_PARTITIONS, ["month", "day"], dynamic)
 
 
+def append_posts_partitioned(posts: DataFrame, path: str) -> None:
+    """Add rows to silver's partitions, as new files beside those that are there."""
+    posts.select(*POST_COLUMNS).withColumn("search_tag", _folder_of_tag()).write.mode("append").partitionBy(*SILVER_PARTITIONS).parquet(path)
+
+
+def rewrite_posts_partitions(posts: DataFrame, path: str, files: str) -> None:
+    """Replace the partitions present in ``posts``, each by as many files as its column ``files`` says, or fewer."""
+    share = F.pmod(F.xxhash64(*[F.col(c) for c in POST_COLUMNS]), F.col(files))
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a stated number keeps a share in one task
+    dealt = posts.withColumn("search_tag", _folder_of_tag()).repartition(tasks, *SILVER_PARTITIONS, share)
+    dealt.select(*POST_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SILVER_PARTITIONS).parquet(path)
+
+
 def _write_partitioned(df: DataFrame, path: str, partitions: list[str], then: list[str], dynamic: bool) -> None:
     # A stated number of ranges keeps adaptive execution from merging them by size: the cost lies in the files.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -103,7 +116,7 @@ def _missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in ((err.getCondition() or "") + str(err))
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Scan a flat table, or return no rows of ``schema`` if nothing was written yet.
 
     Only a missing path counts as empty; any other read error propagates.

@@ -8,13 +8,11 @@ same folder and no line is lost or stored twice. After the folder is
 written, the batch appends a commit row; bronze readers see only committed
 attempts.
 
-A run's log row is appended once all of its lines are in, which the lines
-themselves cannot tell (a run's last lines may arrive in any later batch).
-Each batch therefore records per-run progress (lines seen, bronze rows
-written) and :func:`close_landing`, called when the landing of a set of runs
-is closed, logs every accepted run not logged yet with its committed bronze
-row count, 0 for a run that landed nothing. The log thus always agrees with
-bronze, and closing twice logs nothing twice.
+A run's log row is appended once all of its lines are in, which the lines themselves cannot tell (a
+run's last lines may arrive in any later batch). Each batch therefore records per-run progress (lines
+seen, bronze rows written), and after its commit :func:`log_complete_runs` logs the runs whose lines add
+up to the control total of their landed file. Where no control totals exist, :func:`close_landing` logs
+all runs once their landing is closed. Either way log and bronze agree, and no run is logged twice.
 """
 
 from __future__ import annotations
@@ -63,7 +61,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, runs: DataFrame, out: st
         append_or_create(progress.coalesce(1), progress_path(out))
     finally:
         lines.unpersist()
-    append_or_create(spark.range(1).select(F.lit(attempt).alias("ingest_attempt")), ingest.commits_path(out))
+    ingest.commit_attempt(spark, out, attempt)
 
 
 def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
@@ -81,16 +79,32 @@ def _committed_progress(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def _log_runs(spark: SparkSession, runs: DataFrame, out: str) -> None:
+    """Log the given runs with their committed bronze rows, but those that have a log row."""
+    pending = runs.join(ingest.read_log(spark, out).select("run_id"), "run_id", "left_anti")
+    log = ingest_log_rows(pending, _committed_progress(spark, out).select("run_id", "row_count")).withColumn("ingest_attempt", F.lit("stream"))
+    log = log.select(*ingest.STORED_LOG.fieldNames()).checkpoint(eager=True)
+    if not log.isEmpty():
+        ingest.commit_log_rows(log, out)
+
+
+def log_complete_runs(spark: SparkSession, runs: DataFrame, files: DataFrame, out: str) -> None:
+    """Log every accepted run of which as many lines have arrived as its landed file has, blank ones included.
+
+    ``files`` holds ``run_id`` and ``line_count``. A run that landed nothing is complete at once.
+    """
+    arrived = _committed_progress(spark, out).select("run_id", "lines")
+    counted = files.select("run_id", "line_count").join(arrived, "run_id", "left")
+    complete = counted.where(F.coalesce("lines", F.lit(0)) >= F.col("line_count"))
+    _log_runs(spark, accepted_runs(runs).join(complete, "run_id", "left_semi"), out)
+
+
 def close_landing(spark: SparkSession, runs: DataFrame, out: str) -> None:
     """Log every accepted run of ``runs`` that is not logged yet, once its lines are all in.
 
     The row count is the run's committed bronze rows (0 if it landed nothing).
     """
-    logged = ingest.read_log(spark, out).select("run_id")
-    pending = accepted_runs(runs).join(logged, "run_id", "left_anti")
-    counts = _committed_progress(spark, out).select("run_id", "row_count")
-    log = ingest_log_rows(pending, counts).withColumn("ingest_attempt", F.lit("stream"))
-    ingest.commit_log_rows(log.select(*ingest.STORED_LOG.fieldNames()), out)
+    _log_runs(spark, accepted_runs(runs), out)
 
 
 def start_landing_stream(
@@ -101,12 +115,17 @@ def start_landing_stream(
     checkpoint: str,
     files_per_batch: int = 1000,
     available_now: bool = True,
+    landing_files: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start ingesting Parquet files of landing lines under ``source`` into bronze.
 
+    With the control totals in ``landing_files``, runs are logged as they become complete.
+
     Progress lives in ``checkpoint``; restarting with the same checkpoint
     resumes after the last committed batch. ``runs`` is the static run table.
     """
+    if landing_files is not None:  # runs without lines, and those whose batch was stopped before it logged them
+        log_complete_runs(spark, runs, landing_files, out)
     stream = (
         spark.readStream.schema(LANDING_LINE)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -117,6 +136,8 @@ def start_landing_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, runs, out, f"stream-{started.result()}-{batch_id}")
+        if landing_files is not None:
+            log_complete_runs(spark, runs, landing_files, out)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

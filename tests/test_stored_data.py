@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from postlake.functions import is_valid_tag
 from postlake.operators.hashtags import approx_top_hashtags
-from postlake.plans import ingest, landing, refine
+from postlake.plans import ingest, landing, refine, tag_files
 from postlake.schemas import ARCHIVE_POST, FETCH_RUN, LANDING_LINE, POST
 from postlake.streaming import bronze_stream
 
@@ -68,3 +69,44 @@ def test_merging_batches_equals_a_full_rebuild(spark, work):
     for read in (refine.read_silver, refine.read_daily):
         merged, rebuilt = ([tuple(map(str, r)) for r in read(spark, f"{work}/{name}").collect()] for name in ("merged", "rebuilt"))
         assert sorted(merged) == sorted(rebuilt) and merged
+
+
+def test_streamed_runs_are_logged_once_when_their_last_line_arrives(spark, work):
+    runs = spark.createDataFrame([(i, tag, "2024-12-01", None, None, None, "feed", dt.datetime(2025, 1, 1)) for i, tag in ((1, "alpha"), (2, "beta"), (3, "none"), (4, "no tag"))], FETCH_RUN)
+    files = spark.createDataFrame([(1, 3), (2, 1), (3, 0), (4, 1)], "run_id long, line_count long")
+
+    def arrive(*lines):
+        rows = [(run, "x", number, text) for run, number, text in lines]
+        spark.createDataFrame(rows, LANDING_LINE).coalesce(1).write.mode("append").parquet(f"{work}/source")
+        bronze_stream.start_landing_stream(spark, f"{work}/source", runs, work, f"{work}/checkpoint", landing_files=files).awaitTermination()
+        return sorted((r.search_tag, r.row_count) for r in ingest.read_log(spark, work).collect())
+
+    assert arrive((1, 1, '{"id": 1}'), (4, 1, '{"id": 9}')) == [("none", 0)]
+    assert arrive((1, 3, " "), (2, 1, '{"id": 2}')) == [("beta", 1), ("none", 0)]
+    assert arrive((1, 2, '{"id": 3}')) == [("alpha", 2), ("beta", 1), ("none", 0)]
+    bronze_stream.log_complete_runs(spark, runs, files, work)
+    assert ingest.read_log(spark, work).count() == 3
+    assert sorted(r.post_id for r in ingest.read_bronze(spark, work).collect()) == [1, 2, 3]
+
+
+def test_a_tag_file_is_replaced_even_by_an_empty_run(spark, work):
+    def run(run_id, tag, hour):
+        return (run_id, tag, "2024-12-01", None, None, None, "feed", dt.datetime(2025, 1, 1, hour))
+
+    def parts(tag):
+        return sorted((Path(tag_files.tag_files_path(work).removeprefix("file:")) / f"search_tag={tag}").glob("part-*"))
+
+    def files(tag):
+        return {(f.name, f.stat().st_mtime_ns) for f in parts(tag)}
+
+    lines = spark.createDataFrame([(1, "a", 2, '{"id": 2}'), (1, "a", 1, '{"id": 1}'), (2, "A", 1, "torn {"), (4, "007", 1, '{"id": 4}\n{"id": 5}')], LANDING_LINE)
+    first = spark.createDataFrame([run(1, "a", 1), run(2, "A", 1), run(4, "007", 1), run(5, "not/valid", 1)], FETCH_RUN)
+    tag_files.land_tag_files(spark, first, lines, work)
+    assert "".join(f.read_text() for f in parts("a")) == '{"id": 1}\n{"id": 2}\n'
+    kept, replaced = files("A"), files("a")
+    second = spark.createDataFrame([run(3, "a", 2)], FETCH_RUN)
+    tag_files.land_tag_files(spark, second, lines, work)
+    assert files("A") == kept and not files("a") & replaced and files("a")
+    tag_files.ingest_tag_files(spark, first.union(second), work)
+    assert sorted(((r.search_tag, r.post_id) for r in ingest.read_bronze(spark, work).collect()), key=str) == [("007", 4), ("007", 5), ("A", None)]
+    assert sorted((r.search_tag, r.row_count) for r in ingest.read_log(spark, work).collect()) == [("007", 2), ("A", 1), ("a", 0)]

@@ -123,7 +123,7 @@ def check_turns(turns: DataFrame) -> DataFrame:
     first = numbered.groupBy("conversation", "said").agg(F.min("number").alias("number")).withColumn("is_new", F.lit(True))
     ending = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
     fault = F.when(ending == "", "blank").when(F.col("is_new").isNull(), "duplicate").when(~ending.isin(".", "!", "?"), "truncated")
-    return numbered.join(first, ["conversation", "said", "number"], "left").select("conversation", "conv_id", "number", "turn", "role", "text", fault.alias("fault"))
+    return numbered.join(first, ["conversation", "said", "number"], "left").select("conversation", "conv_id", "number", "turn", "role", "text", fault.alias("fault")).checkpoint()
 
 
 def repair_conversations(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -35,6 +35,7 @@ MOST_BITS = 16  # more if the corpus has more distinct ids than that many bits c
 CHECKPOINT = 256
 BLOCK_TOKENS = 1 << 18
 LONG_STRETCH = 500
+CODED_AT_ONCE = 1 << 17  # ids; bounds the memory of a worker
 
 BLOCKS = "part int, block int, before long, n_tokens long, doc_ids array<long>, lengths array<int>, checkpoints array<long>, payload binary"
 
@@ -161,8 +162,8 @@ def unpack(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, by_code:
 
 
 def _by_size(batch: pa.RecordBatch, ids: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in order, in parts whose second column holds about as many ``ids``, and one row at least."""
-    ends = np.cumsum(pc.list_value_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+    """The rows of ``batch`` in order, in parts whose last column holds about as many ``ids``, and one row at least."""
+    ends = np.cumsum(pc.list_value_length(batch.column(-1)).fill_null(0).to_numpy().astype(np.int64))
     start = 0
     while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ids, "right")))
@@ -179,8 +180,8 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_memory.cache_clear()  # workers live on after tokenizing, and need the room for coding
         total = np.zeros(1, np.int64)
-        for batch in batches:
-            some = np.bincount(batch.column(0).flatten().to_numpy())
+        for part in (part for batch in batches for part in _by_size(batch, CODED_AT_ONCE)):
+            some = np.bincount(part.column(0).flatten().to_numpy())
             total = np.pad(total, (0, max(0, len(some) - len(total))))
             total[: len(some)] += some
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
@@ -192,8 +193,9 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     codes = canonical_codes(lengths)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (some for batch in batches for some in _by_size(batch, 1 << 19)):
-            ids = some.column(1)
+        token_memory.cache_clear()
+        for some in (some for batch in batches for some in _by_size(batch, CODED_AT_ONCE)):
+            ids = some.column(-1)
             offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy().astype(np.int64))])
             payload, starts, checkpoints, marks = pack(ids.flatten().to_numpy(), offsets, lengths, codes)
             coded = pa.array([payload[start:end] for start, end in pairwise(starts.tolist())], pa.binary())

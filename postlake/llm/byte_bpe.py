@@ -234,6 +234,7 @@ def token_arrays(memory: TokenMemory, texts: Iterator[pa.Array], end: int | None
     """The ids of some texts after another, each followed by ``end``, with the places where texts begin."""
     for part in (part for column in texts for part in array_slices(column)):
         yield _with_end(*memory.encode(part), end)
+    pa.default_memory_pool().release_unused()  # the worker outlives this task
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -17,6 +17,7 @@ get an id and its length, and follows all checkpoints of a block side by side.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -161,6 +162,13 @@ def unpack(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, by_code:
     return ids[np.arange(CHECKPOINT) < stretches[:, None]]
 
 
+def _make_room() -> None:
+    """Give back what a worker keeps after tokenizing, since it lives on and codes the ids next."""
+    token_memory.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _by_size(batch: pa.RecordBatch, ids: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in parts whose last column holds about as many ``ids``, and one row at least."""
     ends = np.cumsum(pc.list_value_length(batch.column(-1)).fill_null(0).to_numpy().astype(np.int64))
@@ -178,7 +186,7 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_memory.cache_clear()  # workers live on after tokenizing, and need the room for coding
+        _make_room()
         total = np.zeros(1, np.int64)
         for part in (part for batch in batches for part in _by_size(batch, CODED_AT_ONCE)):
             some = np.bincount(part.column(0).flatten().to_numpy())
@@ -193,7 +201,7 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     codes = canonical_codes(lengths)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_memory.cache_clear()
+        _make_room()
         for some in (some for batch in batches for some in _by_size(batch, CODED_AT_ONCE)):
             ids = some.column(-1)
             offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy().astype(np.int64))])

@@ -5,17 +5,19 @@ channel's output: every symbol may stand for the letters it resembles or for not
 letter for one, and a gap between lone characters for no gap. Viterbi search finds the likeliest
 reading under a character trigram model of the corpus. The restored words are then scored.
 
-A word's evidence is the largest log-ratio, toxic to clean, of the share of labelled texts that
-hold one of its byte n-grams; a text's is that of its worst word, turned into a probability by a
-logistic curve fitted on texts kept out of the evidence. Both use a sample of at most about
-``per_class`` texts of each label. The character model counts every text of the corpus.
+A byte n-gram speaks for toxicity by how many toxic texts hold it for each clean one, and a word by
+its worst n-gram. That ratio does not depend on how common a language is, so insults of rare languages
+count as much. A text is judged by its three worst words together and by its length, since long texts
+hold odd words by chance; a logistic curve, fitted on texts kept out of the ratios, gives the
+probability. Both use a sample of at most about ``per_class`` toxic texts and four times as many
+clean ones. The character model counts every text of the corpus.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from postlake.llm.words import WordValues, slices, subword_buckets, word_pieces
 
 SIZES = (4, 6, 8)
 BITS = 62
+WORST = 3  # words that a text is judged by
+SHORT = 30  # words; below that, length hardly matters
 
 # Letters that a symbol may stand for. Any other symbol stands for nothing.
 LOOKS_LIKE = {
@@ -53,7 +57,7 @@ class ToxicityModel:
     letters: np.ndarray  # -log P(symbol | the two before), by code
     grams: np.ndarray  # sorted n-gram hashes
     evidence: np.ndarray
-    slope: float = 1.0
+    slopes: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))  # of the evidence and the log of the length
     offset: float = 0.0
 
 
@@ -143,17 +147,22 @@ def _restored_words(letters: np.ndarray, text: bytes) -> list[bytes]:
     return sorted(out)
 
 
-def _worst_word(model: ToxicityModel, column: pa.Array, table: WordValues) -> np.ndarray:
-    worst = np.zeros(len(column))
+def _text_evidence(model: ToxicityModel, column: pa.Array, table: WordValues) -> tuple[np.ndarray, np.ndarray]:
+    """The summed evidence of each text's ``WORST`` worst different words, and its number of words."""
+    evidence, sizes = np.zeros(len(column)), np.zeros(len(column), np.int64)
     for i, text in enumerate(t for part in slices(column) for t in part):
+        worst: dict[bytes, float] = {}
         for words in word_pieces(text):
+            sizes[i] += len(words)
             values = table.look_up(words)
-            worst[i] = max(worst[i], values[:, 0].max(initial=0.0))
+            worst.update((words[at], values[at, 0]) for at in np.flatnonzero(values[:, 0]))
             if values[:, 1].sum() >= 3:
                 for run in _spaced_out(words, values[:, 1].astype(np.int8)):
                     found = restore(model.letters, run).encode().split()
-                    worst[i] = max(worst[i], _evidence(model, found).max(initial=0.0))
-    return worst
+                    worst.update((w, x) for w, x in zip(found, _evidence(model, found), strict=True) if x)
+            worst = dict(sorted(worst.items(), key=lambda item: (-item[1], item[0]))[:WORST])
+        evidence[i] = sum(worst.values())
+    return evidence, sizes
 
 
 def _evidence(model: ToxicityModel, words: list[bytes]) -> np.ndarray:
@@ -178,13 +187,14 @@ def _word_table(model: ToxicityModel) -> WordValues:
 
 
 def _evidence_of(model: ToxicityModel, text: Column) -> Column:
-    @F.arrow_udf("double")
-    def worst(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("evidence double, words long")
+    def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _word_table(model)
         for column in texts:
-            yield pa.array(_worst_word(model, column, table))
+            evidence, sizes = _text_evidence(model, column, table)
+            yield pa.StructArray.from_arrays([pa.array(evidence), pa.array(sizes)], ["evidence", "words"])
 
-    return worst(text.cast("binary"))
+    return found(text.cast("binary"))
 
 
 def fit_toxicity_model(
@@ -198,8 +208,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on texts of ``corpus`` whose id has a 0 or 1 in ``labels``; other labels and NULLs are skipped.
 
-    An id labelled both ways counts as toxic. ``per_class`` bounds the sample and ``most_grams`` the
-    n-grams that carry evidence. Without labelled texts every score is 0.5 or less.
+    An id labelled both ways counts as toxic. ``per_class`` bounds the sample's toxic texts, four times that its clean ones, and
+    ``most_grams`` the n-grams that carry evidence. Without labelled texts every score is 0.5 or less.
     """
     letters = count_letters(corpus, text_col)
     known = (
@@ -208,11 +218,11 @@ def fit_toxicity_model(
         .agg(F.max(label_col).cast("int").alias("_toxic"))
     )
     sizes = {r["_toxic"]: r["n"] for r in known.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    part = F.when(F.col("_toxic") == 1, F.lit(per_class / sizes.get(1, 1))).otherwise(F.lit(per_class / sizes.get(0, 1)))
-    picked = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < part * 1_000_000).limit(4 * per_class)
+    part = F.when(F.col("_toxic") == 1, F.lit(per_class / sizes.get(1, 1))).otherwise(F.lit(4 * per_class / sizes.get(0, 1)))
+    picked = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < part * 1_000_000).limit(8 * per_class)
     sample = (
         corpus.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-        .join(F.broadcast(picked), "_id")  # at most 4 * per_class rows
+        .join(F.broadcast(picked), "_id")  # at most 8 * per_class rows
         .where(F.col("_text").isNotNull())
         .dropDuplicates(["_text"])
         .select("_toxic", F.col("_text").cast("binary").alias("_text"), (F.pmod(F.xxhash64("_text"), F.lit(4)) == 0).alias("_kept_out"))
@@ -230,8 +240,9 @@ def fit_toxicity_model(
                 yield pa.RecordBatch.from_arrays(columns, ["gram", "toxic", "clean"])
 
     n = {(r["_toxic"], r["_kept_out"]): r["n"] for r in sample.groupBy("_toxic", "_kept_out").agg(F.count(F.lit(1)).alias("n")).collect()}
-    share = n.get((1, False), 0) / max(1, n.get((0, False), 0))
-    evidence = F.log(F.col("toxic") + 1) - F.log(F.col("clean") * F.lit(share) + 1)
+    # clean texts that each clean one of the sample stands for, if each toxic one stands for itself
+    rate = sizes.get(0, 1) / max(1, n.get((0, False), 0)) * n.get((1, False), 0) / sizes.get(1, 1)
+    evidence = F.log1p(F.col("toxic") / (F.col("clean") * F.lit(rate) + 1))
     rows = (
         sample.where(~F.col("_kept_out"))
         .select("_toxic", "_text")
@@ -246,31 +257,34 @@ def fit_toxicity_model(
         .sort_by("gram")
     )
     model = ToxicityModel(letters, rows["gram"].to_numpy(), rows["evidence"].to_numpy())
-    kept_out = sample.where("_kept_out").select("_toxic", _evidence_of(model, F.col("_text")).alias("worst")).toArrow()
-    truth, worst = kept_out["_toxic"].to_numpy().astype(float), kept_out["worst"].to_numpy()
+    kept_out = sample.where("_kept_out").select("_toxic", _evidence_of(model, F.col("_text")).alias("found")).select("_toxic", "found.*").toArrow()
+    truth = kept_out["_toxic"].to_numpy().astype(float)
     if 0 < truth.sum() < len(truth):
-        model.slope, model.offset = _fit_curve(worst, truth, sizes)
+        features = np.stack([kept_out["evidence"].to_numpy(), np.log(kept_out["words"].to_numpy() + SHORT)], axis=1)
+        model.slopes, model.offset = _fit_curve(features, truth, sizes)
     else:
-        model.offset = -np.log(max(2, share * len(rows)) + 1)
+        model.offset = -WORST * np.log1p(max(2, len(truth) + n.get((1, False), 0)))
     return model
 
 
-def _fit_curve(worst: np.ndarray, truth: np.ndarray, sizes: dict[int, int]) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton steps, weighted to the labels' true shares."""
+def _fit_curve(features: np.ndarray, truth: np.ndarray, sizes: dict[int, int]) -> tuple[np.ndarray, float]:
+    """Logistic regression by Newton steps, weighted to the labels' true shares."""
     weight = np.where(truth == 1, sizes[1] / truth.sum(), sizes[0] / (1 - truth).sum())
     weight /= weight.mean()
-    x, beta = np.stack([worst - worst.mean(), np.ones(len(worst))], axis=1), np.zeros(2)
-    ridge = np.diag([0.05, 1e-6])
+    middle = features.mean(axis=0)
+    x, beta = np.column_stack([features - middle, np.ones(len(truth))]), np.zeros(features.shape[1] + 1)
+    ridge = np.diag([0.05] * features.shape[1] + [1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (weight * (p - truth)) + ridge @ beta
         curve = (x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + ridge
         step = np.linalg.solve(curve, slope)
         beta -= step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-    return float(beta[0]), float(beta[1] - beta[0] * worst.mean())
+    return beta[:-1], float(beta[-1] - beta[:-1] @ middle)
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
-    """The probability, 0 to 1, that a text is toxic; a NULL or empty text scores as one without evidence."""
-    text = F.col(text) if isinstance(text, str) else text
-    return 1 / (1 + F.exp(-(F.lit(model.slope) * _evidence_of(model, text) + F.lit(model.offset))))
+    """The probability, 0 to 1, that a text is toxic; a NULL or empty text scores as one without words."""
+    found = _evidence_of(model, F.col(text) if isinstance(text, str) else text)
+    by_evidence, by_length = map(float, model.slopes)
+    return 1 / (1 + F.exp(-(found["evidence"] * by_evidence + F.log(found["words"] + SHORT) * by_length + F.lit(float(model.offset)))))

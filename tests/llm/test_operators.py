@@ -283,6 +283,47 @@ def test_disguised_insults_score_like_plain_ones(spark):
     assert toxicity.fit_toxicity_model(docs.limit(0), labels.limit(0)).grams.size == 0
 
 
+def test_insults_of_a_rare_language_count_as_much(spark):
+    # Made-up texts for this test: a common and a rare invented language, each with its own insults.
+    def text(i: int) -> tuple[str, int]:
+        rare, toxic = i % 12 == 0, i % 5 == 0
+        insults = ["zworpal", "zwirnok", "zwaltep"] if rare else ["gromlik", "satilov", "pekturn"]
+        kind = ["friend", "person", "people"]
+        return f"{_prose(i, 40, 'bu do gi fa we') if rare else _prose(i, 40)} {' '.join(insults if toxic else kind)}", int(toxic)
+
+    made = [(i, *text(i)) for i in range(1200)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t, _ in made], DOCS)
+    model = toxicity.fit_toxicity_model(docs.where("doc_id < 900"), spark.createDataFrame([(i, x) for i, _, x in made], "doc_id long, toxic int"))
+    found = {r.doc_id for r in docs.where("doc_id >= 900").where(toxicity.toxicity(model, "text") >= 0.5).collect()}
+    assert found == {i for i, _, toxic in made if toxic and i >= 900}
+
+
+def test_restoring_finds_the_cheapest_of_all_readings():
+    rng = np.random.default_rng(3)
+    letters = rng.uniform(0.5, 6, (toxicity.SYMBOLS,) * 3)
+
+    def readings(token: str, one: int = 0, two: int = 0, last: str = "") -> list[tuple[float, str]]:
+        if not token:
+            return [(0.0, "")]
+        char, rest, out = token[0], token[1:], []
+        spelt = [(char, 0.0)] if char.isalpha() else [(x, toxicity.AS_LETTER) for x in toxicity.LOOKS_LIKE.get(char, "")]
+        for letter, cost in spelt:
+            code = ord(letter) - 96
+            out += [(cost + letters[one, two, code] + c, letter + t) for c, t in readings(rest, two, code, letter)]
+            if letter == last:
+                out += [(toxicity.MERGED + c, t) for c, t in readings(rest, one, two, last)]
+        if char == " ":
+            out += [(toxicity.KEPT_GAP + letters[one, two, 0] + c, " " + t) for c, t in readings(rest, two, 0)]
+            out += readings(rest, one, two, last)
+        elif not char.isalpha():
+            passed = toxicity.PASSED_OVER if char in toxicity.LOOKS_LIKE else 0.0
+            out += [(passed + c, t) for c, t in readings(rest, one, two, last)]
+        return out
+
+    for token in ["1d10t", "aabb", "a b c", "$|@-a", "l1|i", "x", "0o 0o"]:
+        assert toxicity.restore(letters, token) == min(readings(token + " "))[1].strip(), token
+
+
 def test_doubled_drawn_out_and_symbol_only_insults_are_restored(spark):
     # Made-up texts for this test, with two invented insults.
     plain = [(i, _prose(i, 40) + (f" you {'gromlik' if i % 2 else 'satil'} person" if i % 3 == 0 else " you kind person"), "a") for i in range(360)]

@@ -20,7 +20,7 @@ from postlake.llm.licenses import find_licenses, license_templates
 from postlake.llm.near_duplicates import near_duplicate_groups
 from postlake.llm.neighbours import nearest_neighbours
 from postlake.llm.packing import cut_documents, pack_pieces
-from postlake.llm.token_files import read_token_files, tokenize, write_token_files
+from postlake.llm.token_files import read_token_files, tokenize_short, write_token_files
 from postlake.llm.toxicity import fit_toxicity_model, toxicity
 from postlake.llm.url_filter import judge_urls, url_host, url_path
 from postlake.sources.lake import new_work_dir
@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of each document's ids, as read back from newly written token files."""
     work = new_work_dir(spark, "tokens")
-    ids = tokenize(_tokenizer_file("byte_bpe_50k.json"), "text", end=2)
+    ids = tokenize_short(_tokenizer_file("byte_bpe_50k.json"), "text", end=2)
     _table(spark, root, "documents").select("doc_id", ids.alias("ids")).write.parquet(f"{work}/ids")
     write_token_files(spark.read.parquet(f"{work}/ids"), f"{work}/files")
     return read_token_files(spark, f"{work}/files").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

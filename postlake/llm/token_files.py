@@ -85,6 +85,25 @@ def tokenize(path: str, text: Column | str, end: int) -> Column:
     return ids(F.col(text) if isinstance(text, str) else text)
 
 
+def tokenize_short(path: str, text: Column | str, end: int) -> Column:
+    """As ``tokenize``, with a text's ids as little-endian 16-bit integers in one binary value.
+
+    Half as large to store and to hand to workers. An id above 65,535 fails.
+    """
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+
+    @F.arrow_udf("binary")
+    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for found, offsets in token_arrays(token_memory(definition), texts, end):
+            if found.max(initial=0) > 0xFFFF:
+                raise ValueError("the vocabulary has ids that need more than 16 bits")
+            places = pa.py_buffer((offsets * 2).astype(np.int32))
+            yield pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places, pa.py_buffer(found.astype("<u2"))])
+
+    return ids(F.col(text) if isinstance(text, str) else text)
+
+
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
     """Optimal prefix-code lengths of at most ``most`` bits, 0 for ids that don't occur (package-merge).
 
@@ -169,9 +188,25 @@ def _make_room() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def _sizes(ids: pa.Array) -> np.ndarray:
+    """How many ids each row has, as an array of ints or 16-bit integers in a binary value."""
+    short = pa.types.is_binary(ids.type)
+    sizes = (pc.binary_length(ids) if short else pc.list_value_length(ids)).fill_null(0).to_numpy().astype(np.int64)
+    return sizes >> 1 if short else sizes
+
+
+def _flat(ids: pa.Array) -> np.ndarray:
+    """The ids of all rows one after another."""
+    if not pa.types.is_binary(ids.type):
+        return ids.flatten().to_numpy()
+    _, places, data = ids.buffers()
+    start, stop = np.frombuffer(places, np.int32)[[ids.offset, ids.offset + len(ids)]] if len(ids) else (0, 0)
+    return np.frombuffer(data or b"", np.uint8)[start:stop].view("<u2")
+
+
 def _by_size(batch: pa.RecordBatch, ids: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in order, in parts whose last column holds about as many ``ids``, and one row at least."""
-    ends = np.cumsum(pc.list_value_length(batch.column(-1)).fill_null(0).to_numpy().astype(np.int64))
+    ends = np.cumsum(_sizes(batch.column(-1)))
     start = 0
     while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ids, "right")))
@@ -180,7 +215,9 @@ def _by_size(batch: pa.RecordBatch, ids: int) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "ids") -> None:
-    """Write the ids of ``documents`` (an array of non-negative ints each) in ascending order of ``id_col``.
+    """Write the ids of ``documents`` in ascending order of ``id_col``.
+
+    Each row has an array of non-negative ints or the binary value of ``tokenize_short``.
 
     Rows with equal ids come in order of their length and content; rows without one come first.
     """
@@ -189,7 +226,7 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
         _make_room()
         total = np.zeros(1, np.int64)
         for part in (part for batch in batches for part in _by_size(batch, CODED_AT_ONCE)):
-            some = np.bincount(part.column(0).flatten().to_numpy())
+            some = np.bincount(_flat(part.column(0)))
             total = np.pad(total, (0, max(0, len(some) - len(total))))
             total[: len(some)] += some
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
@@ -204,8 +241,8 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
         _make_room()
         for some in (some for batch in batches for some in _by_size(batch, CODED_AT_ONCE)):
             ids = some.column(-1)
-            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy().astype(np.int64))])
-            payload, starts, checkpoints, marks = pack(ids.flatten().to_numpy(), offsets, lengths, codes)
+            offsets = np.concatenate([[0], np.cumsum(_sizes(ids))])
+            payload, starts, checkpoints, marks = pack(_flat(ids), offsets, lengths, codes)
             coded = pa.array([payload[start:end] for start, end in pairwise(starts.tolist())], pa.binary())
             marked = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(marks)]).astype(np.int32), checkpoints)
             yield pa.RecordBatch.from_arrays([some.column(0), pa.array(np.diff(offsets)), marked, coded], ["_id", "_n", "_marks", "_coded"])

@@ -225,6 +225,9 @@ def test_token_files_round_trip(spark, work):
     assert [r.start for r in back] == np.cumsum([0, *(r.n_tokens for r in back)])[:-1].tolist()
     assert [r.doc_id for r in back] == [None, *sorted(r.doc_id for r in back[1:])]
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in back) == sorted(r.ids for r in ids.collect())
+    short = docs.select("doc_id", token_files.tokenize_short(f"{TOKENIZERS}/byte_bpe_50k.json", "text", end=2).alias("ids"))
+    token_files.write_token_files(short, f"{work}/short")
+    assert sorted(token_files.read_token_files(spark, f"{work}/short").collect(), key=lambda r: r.start) == back
     lengths = token_files.code_lengths(np.array([2**i for i in range(30)]))
     assert lengths.max() <= token_files.MOST_BITS and (0.5 ** lengths.astype(float)).sum() == 1
 

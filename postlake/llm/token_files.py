@@ -1,15 +1,14 @@
 """Compact token files: ids in document order, Huffman-coded, readable block by block.
 
 Ids are counted over the whole corpus, and the counts give a canonical prefix code of limited length,
-which its code lengths describe completely. Each document is coded by itself, so that only codes are
-shuffled. Documents are then sorted by id and packed into blocks of whole documents, each a row of a
-Parquet table that holds
+which its code lengths describe completely. Documents are then sorted by id and coded in blocks of
+whole documents, each a row of a Parquet table that holds
 
 * ``part`` and ``block``, its place: parts are ranges of document ids, blocks count within one;
 * ``before`` and ``n_tokens``: ids ahead of it in its part, and ids in it;
 * ``doc_ids`` and ``lengths``: its documents and the number of ids of each;
 * ``checkpoints``: the bit at which every 256th id of a document starts, its first one included;
-* ``payload``: the codes, most significant bit first; documents start at whole 32-bit words.
+* ``payload``: the codes one after another, most significant bit first, in 32-bit words.
 
 A second table, ``lengths``, holds the code lengths. A reader looks the next bits up in one table to
 get an id and its length, and follows all checkpoints of a block side by side.
@@ -21,7 +20,6 @@ import gc
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from postlake.llm.byte_bpe import SPLIT_PATTERN, TokenMemory, id_lists, token_arrays
 
@@ -36,7 +35,6 @@ MOST_BITS = 16  # more if the corpus has more distinct ids than that many bits c
 CHECKPOINT = 256
 BLOCK_TOKENS = 1 << 18
 LONG_STRETCH = 500
-CODED_AT_ONCE = 1 << 17  # ids; bounds the memory of a worker
 
 BLOCKS = "part int, block int, before long, n_tokens long, doc_ids array<long>, lengths array<int>, checkpoints array<long>, payload binary"
 
@@ -140,25 +138,18 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack(ids: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Code the documents that start at ``offsets``, each from a whole word on.
-
-    Returns the words, where each document's begin (in bytes), and the bits within it at which every
-    ``CHECKPOINT``-th id starts, with the number of these for each document.
-    """
-    size, counts = lengths[ids].astype(np.int64), np.diff(offsets)
-    ends = np.concatenate([[0], np.cumsum(size)])
-    words = np.concatenate([[0], np.cumsum((np.diff(ends[offsets]) + 31) >> 5)])
-    within = ends[:-1] - np.repeat(ends[offsets[:-1]], counts)
-    starts = within + np.repeat(words[:-1] << 5, counts)
+def pack(ids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The codes of documents of ``sizes`` ids each, and the bits at which every ``CHECKPOINT``-th id of one starts."""
+    size = lengths[ids].astype(np.int64)
+    ends = np.cumsum(size)
+    starts, words = ends - size, int(size.sum() + 31) >> 5
     word, shift = starts >> 5, 64 - (starts & 31) - size
     placed = codes[ids].astype(np.uint64) << shift.astype(np.uint64)
     # codes never overlap, so adding them up sets each bit once
-    high = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), words[-1] + 1)
-    low = np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), words[-1] + 1)
-    marked = (np.arange(len(ids)) - np.repeat(offsets[:-1], counts)) % CHECKPOINT == 0
-    payload = (high + low[: len(high)]).astype(np.uint64).astype(">u4")[:-1].tobytes()
-    return payload, words * 4, within[marked], -(-counts // CHECKPOINT)
+    high = np.bincount(word, (placed >> np.uint64(32)).astype(np.float64), words + 1)
+    low = np.bincount(word + 1, (placed & np.uint64(0xFFFFFFFF)).astype(np.float64), words + 1)
+    marked = (np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) % CHECKPOINT == 0
+    return (high + low)[:words].astype(np.uint64).astype(">u4").tobytes(), starts[marked]
 
 
 def unpack(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, by_code: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -225,7 +216,7 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _make_room()
         total = np.zeros(1, np.int64)
-        for part in (part for batch in batches for part in _by_size(batch, CODED_AT_ONCE)):
+        for part in (part for batch in batches for part in _by_size(batch, BLOCK_TOKENS)):
             some = np.bincount(_flat(part.column(0)))
             total = np.pad(total, (0, max(0, len(some) - len(total))))
             total[: len(some)] += some
@@ -237,37 +228,22 @@ def write_token_files(documents: DataFrame, path: str, id_col: str = "doc_id", i
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _make_room()
-        for some in (some for batch in batches for some in _by_size(batch, CODED_AT_ONCE)):
-            ids = some.column(-1)
-            offsets = np.concatenate([[0], np.cumsum(_sizes(ids))])
-            payload, starts, checkpoints, marks = pack(_flat(ids), offsets, lengths, codes)
-            coded = pa.array([payload[start:end] for start, end in pairwise(starts.tolist())], pa.binary())
-            marked = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(marks)]).astype(np.int32), checkpoints)
-            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(np.diff(offsets)), marked, coded], ["_id", "_n", "_marks", "_coded"])
-
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
-            doc_ids, sizes, marks, coded = batch.columns
-            sizes = sizes.to_numpy()
-            ends, start = np.concatenate([[0], np.cumsum(sizes)]), 0
-            while start < len(sizes):
-                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_TOKENS, "right")) - 1)
-                some, marked = coded.slice(start, stop - start), marks.slice(start, stop - start)
-                bits = np.cumsum(pc.binary_length(some).to_numpy().astype(np.int64)) * 8
-                base = np.repeat(np.concatenate([[0], bits[:-1]]), pc.list_value_length(marked).to_numpy())
-                n = int(ends[stop] - ends[start])
-                row = [part, block, before, n, doc_ids.slice(start, stop - start).to_pylist(), sizes[start:stop].astype(np.int32), marked.flatten().to_numpy() + base, b"".join(some.to_pylist())]
-                kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], [x.split()[0] for x in BLOCKS.split(", ")])
-                start, block, before = stop, block + 1, before + n
-
-    keyed = documents.select(F.col(id_col).cast("long").alias("_id"), F.col(ids_col).alias("_ids"))
-    coded = keyed.mapInArrow(code, "_id long, _n long, _marks array<long>, _coded binary").withColumn("_hash", F.xxhash64("_coded"))
+        _make_room()
+        part, before = TaskContext.get().partitionId(), 0
+        for block, some in enumerate(some for batch in batches for some in _by_size(batch, BLOCK_TOKENS)):
+            sizes, ids = _sizes(some.column(1)), _flat(some.column(1))
+            payload, checkpoints = pack(ids, sizes, lengths, codes)
+            row = [part, block, before, len(ids), some.column(0).to_pylist(), sizes.astype(np.int32), checkpoints, payload]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], [x.split()[0] for x in BLOCKS.split(", ")])
+            before += len(ids)
+
+    ids = F.col(ids_col)
+    size = F.octet_length(ids) if isinstance(documents.schema[ids_col].dataType, BinaryType) else F.size(ids)
+    keyed = documents.select(F.col(id_col).cast("long").alias("_id"), ids.alias("_ids"), size.alias("_n"), F.xxhash64(ids).alias("_hash"))
     order = ["_id", "_n", "_hash"]
-    placed = coded.repartitionByRange(*order).sortWithinPartitions(*order).drop("_hash")
+    placed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("_id", "_ids")
     placed.mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
     documents.sparkSession.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/lengths")
 

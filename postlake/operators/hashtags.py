@@ -1,4 +1,4 @@
-"""Hashtag reports: daily mentions, co-occurring pairs and heavy hitters.
+"""Hashtag reports: daily mentions, bursts, co-occurring pairs, heavy hitters and what a hashtag is worth.
 
 Hashtags are compared lower-cased with no other normalization, so composed
 and decomposed accents stay different tags. Counts are of distinct posts:
@@ -7,7 +7,7 @@ a post fetched again or under several search tags counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import lower_tag_set, lower_tags_no_nulls, post_day
@@ -37,6 +37,41 @@ def hashtag_daily_mentions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_bursts(bronze: DataFrame, times: float = 3.0, least: int = 10, days: int = 28) -> DataFrame:
+    """Days on which a hashtag suddenly trends.
+
+    It has at least ``least`` posts and ``times`` its usual number, which is its daily mean over the
+    ``days`` calendar days before, quiet ones included. A new hashtag needs only ``least`` posts.
+    """
+    daily = hashtag_daily_mentions(bronze).withColumn("post_day", F.to_date("post_day"))
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("post_day")).rangeBetween(-days, -1)  # a row per day
+    usual = F.coalesce(F.sum("posts").over(before), F.lit(0)) / F.lit(float(days))
+    return daily.withColumn("usual_posts", usual).where((F.col("posts") >= least) & (F.col("posts") >= times * F.col("usual_posts")))
+
+
+def hashtag_lift(bronze: DataFrame, least_authors: int = 10) -> DataFrame:
+    """How many times more likes posts with a hashtag earn than other posts of the same authors.
+
+    Compares geometric means of 1 + likes within each author who has posts of both kinds, so popular
+    authors weigh no more than others. A post's author is the smallest name it was stored under, its
+    likes their highest count. Hashtags of fewer than ``least_authors`` such authors are left out.
+    """
+    posts = (
+        bronze.where(F.col("post_id").isNotNull())
+        .groupBy("post_id")
+        .agg(F.min("username").alias("_author"), F.max("like_count").alias("_peak"))
+        .where(F.col("_author").isNotNull() & F.col("_peak").isNotNull())
+        .select("post_id", "_author", F.log1p(F.greatest("_peak", F.lit(0))).alias("_likes"))
+    )
+    sums = [F.count(F.lit(1)).alias("_n"), F.sum("_likes").alias("_sum")]
+    tagged = post_tag_pairs(bronze).where(F.col("hashtag") != "").join(posts, "post_id").groupBy("hashtag", "_author").agg(*sums)
+    every = posts.groupBy("_author").agg(F.count(F.lit(1)).alias("_all"), F.sum("_likes").alias("_total"))
+    others = (F.col("_total") - F.col("_sum")) / (F.col("_all") - F.col("_n"))
+    compared = tagged.join(every, "_author").where("_all > _n").select("hashtag", (F.col("_sum") / F.col("_n") - others).alias("_gain"))
+    lifts = compared.groupBy("hashtag").agg(F.count(F.lit(1)).alias("authors"), F.exp(F.avg("_gain")).alias("lift"))
+    return lifts.where(F.col("authors") >= least_authors)
+
+
 def post_tag_pairs(bronze: DataFrame) -> DataFrame:
     """Distinct (post_id, hashtag) pairs: each post's tag set over all its rows."""
     return (

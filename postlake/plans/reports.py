@@ -401,3 +401,18 @@ def tag_word_cloud(spark: SparkSession, root: str) -> DataFrame:
 def author_influence(spark: SparkSession, root: str) -> DataFrame:
     """Authors by the replies they draw, where replies of influential authors weigh more."""
     return influence.author_influence(lake.post_archive(spark, root))
+
+
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a hashtag has at least ten posts and three times its usual number."""
+    return hashtags.hashtag_bursts(lake.bronze_posts(spark, root))
+
+
+def hashtag_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether posts with a hashtag earn more likes than other posts by the same authors."""
+    return hashtags.hashtag_lift(lake.bronze_posts(spark, root))
+
+
+def likes_gained_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """On which days each searched tag's posts gained their likes."""
+    return coverage.likes_gained_by_day(lake.fetch_runs(spark, root), lake.landing_lines(spark, root))

@@ -9,8 +9,8 @@ What it meets there is ranked by the exact inner product of the original vectors
 too few vectors is compared with all of them.
 
 Equal vectors are searched once, keeping as many of their ids as a result can hold, so any number of
-copies copies costs as much as one. A bucket of more than ``BUCKET_ROWS`` rows is dealt out in parts of about
-that size, and its queries look into each.
+copies costs as much as one. A bucket of more than ``BUCKET_ROWS`` rows is dealt out in parts of about
+that size, and its queries look into each. No query is sent to a bucket that holds nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLES, PROBES = 20, 5
+TABLES, PROBES = 20, 8
 BUCKET_ROWS = 20_000
 BANDS = 64  # the last one holds all smaller norms
 
@@ -97,14 +97,13 @@ def nearest_neighbours(
     distinct = marked.mapInArrow(file, f"{vector}, _asks boolean, _band long, _cells array<long>").checkpoint()
     bands = [row["_band"] for row in distinct.select("_band").distinct().collect()]
     sizes = distinct.select(F.explode("_cells").alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") > BUCKET_ROWS).orderBy("cell").toArrow()  # few: a table has at most one for each BUCKET_ROWS rows
-    large_cells, large_parts = large["cell"].to_numpy(), -(-large["n"].to_numpy() // BUCKET_ROWS)
+    held = sizes.orderBy("cell").toArrow()  # at most one for each signed axis, band and table, whatever the number of rows
+    held_cells, held_parts = held["cell"].to_numpy(), -(-held["n"].to_numpy() // BUCKET_ROWS)
 
     def parts_of(cells: np.ndarray) -> np.ndarray:
-        if not len(large_cells):
-            return np.ones(len(cells), np.int64)
-        at = np.minimum(np.searchsorted(large_cells, cells), len(large_cells) - 1)
-        return np.where(large_cells[at] == cells, large_parts[at], 1)
+        """The number of parts of each bucket, 0 if it holds nothing."""
+        at = np.minimum(np.searchsorted(held_cells, cells), len(held_cells) - 1)
+        return np.where(held_cells[at] == cells, held_parts[at], 0)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -246,6 +246,16 @@ def fingerprint_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
     return found.where("large = 0").select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(large.toDF("src", "dst")).distinct()
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join with a table of one row per key, without gathering the rows of a frequent key in one task.
+
+    Keys of more than a thousandth of the rows are sent to every task; there are fewer than 1,000.
+    """
+    often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows.count() / 1000).select(key).checkpoint()
+    known = F.broadcast(table.join(F.broadcast(often), key, "left_semi"))
+    return rows.join(known, key).unionByName(rows.join(F.broadcast(often), key, "left_anti").join(table, key))
+
+
 def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: ``id_col``, ``fingerprint`` (signed long) and ``component_id``.
 
@@ -258,12 +268,7 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
     links = fingerprint_links(distinct, most_bits).checkpoint()
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     labels = connected_components(linked, links).checkpoint()
-    first = (
-        labels.join(distinct, labels["node"] == distinct["fp"])
-        .groupBy("component")
-        .agg(F.min("_first").alias("component_id"))
-        .join(labels, "component")
-        .select(F.col("node").alias("fp"), "component_id")
-    )
-    groups = distinct.join(first, "fp", "left").select("fp", F.coalesce("component_id", "_first").alias("component_id"))
-    return prints.join(groups, prints["fingerprint"] == groups["fp"]).select(id_col, "fingerprint", "component_id")
+    smallest = labels.join(distinct, labels["node"] == distinct["fp"]).groupBy("component").agg(F.min("_first").alias("component_id"))
+    first = _look_up(labels, smallest, "component").select(F.col("node").alias("fp"), "component_id")
+    groups = distinct.join(first, "fp", "left").select(F.col("fp").alias("fingerprint"), F.coalesce("component_id", "_first").alias("component_id")).checkpoint()
+    return _look_up(prints, groups, "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -6,12 +6,14 @@ import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
 import tokenizers
+import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -52,8 +54,44 @@ def test_language_model_counts_and_normalises(spark):
     expected = sorted((len(w), sum(x in seen for x in w), round(sum(math.log10((seen[x] + 1) / (total + len(seen) + 1)) for x in w), 3)) for w in tokens)
     assert sorted((r.n_tokens, r.n_known, round(r.base_score, 3)) for r in got) == expected
     assert {r.train_tokens for r in got} == {total} and all(r.score < 0 for r in got)
-    chances = language_model.fit_log_bilinear(np.array([[0, 9, 1], [8, 0, 1], [1, 1, 0]]), steps=200)
-    assert np.allclose(np.exp(chances).sum(axis=1), 1) and chances[0, 1] > chances[0, 0]
+    before, after = np.divmod(np.arange(9), 3)
+    model = language_model.fit_log_bilinear(before, after, np.array([0, 9, 1, 8, 0, 1, 1, 1, 0]), 3)
+    chances = model.log_chance(before, after).reshape(3, 3)
+    assert np.allclose(np.exp(chances).sum(axis=1), 1, atol=1e-5) and chances[0, 1] > chances[0, 0]
+
+
+def test_language_model_scores_equal_a_plain_sum(spark, monkeypatch):
+    rows = [(i, _prose(i, 60), "a") for i in range(40)] + ODD
+    texts = [[*(t or "").encode().lower().split()] for _, t, _ in rows]
+    counts = Counter(w for words in texts[:30] for w in words)
+    endings = 255
+    own = round(5 * (counts.total() + 30) ** (1 / 3))
+    ranked = sorted(counts, key=lambda w: (-counts[w], w))
+    classes = {w: 1 + endings + i for i, w in enumerate(ranked[:own])}
+    share = Counter({1 + i: 1 for i in range(endings)})  # of the words that a class shares
+    for word in ranked[own:]:
+        share[1 + zlib.crc32(word[-2:]) % endings] += counts[word] + 1
+    n = 1 + endings + own
+    random_ = np.random.default_rng(3)
+    contexts, words, bias = random_.normal(size=(n, 4)), random_.normal(size=(n, 4)), random_.normal(size=n)
+    scores = contexts @ words.T + bias
+    norms = np.log(np.exp(scores).sum(axis=1))
+    monkeypatch.setattr(language_model, "fit_log_bilinear", lambda *_: language_model.LogBilinear(contexts, words, bias, norms))
+    monkeypatch.setattr(language_model, "KNOWN", 100)  # so that some words reach the texts through the join
+
+    def plain(text: list[bytes]) -> float:
+        total, last = 0.0, 0
+        for word in [*text, None]:
+            now = 0 if word is None else classes.get(word, 1 + zlib.crc32((word or b"")[-2:]) % endings)
+            total += (scores[last, now] - norms[last]) / math.log(10)
+            if word is not None and word not in classes:
+                total += math.log10((counts[word] + 1) / share[now])
+            last = now
+        return total
+
+    docs = spark.createDataFrame(rows, DOCS)
+    got = language_model.score_texts(docs, F.coalesce(F.col("doc_id") < 30, F.lit(False))).collect()
+    assert len(counts) > 150 and np.allclose(sorted(r.score for r in got), sorted(map(plain, texts)), rtol=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -335,3 +373,38 @@ def test_doubled_drawn_out_and_symbol_only_insults_are_restored(spark):
     model = toxicity.fit_toxicity_model(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(360)], "doc_id long, toxic int"))
     score = {r.doc_id: r.s for r in docs.where("doc_id >= 1000").select("doc_id", toxicity.toxicity(model, "text").alias("s")).collect()}
     assert [score[1000 + i] >= 0.5 for i in range(5)] == [True, True, True, False, False]
+
+
+def test_fingerprints_equal_a_plain_majority(spark):
+    rows = [(i, _prose(i, 3 * i), "a") for i in range(12)] + ODD
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+
+    def plain(text: str | None) -> int:
+        words = (text or "").lower().split()
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    assert sorted(r.fingerprint % (1 << 64) for r in got) == sorted(plain(text) for _, text, _ in rows)
+
+
+def test_frequent_and_rare_keys_find_their_row(spark):
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 ELSE id END AS key")
+    table = rows.select("key").distinct().selectExpr("key", "key * 2 AS found")
+    got = near_duplicates._look_up(rows, table, "key").collect()
+    assert sorted((r.id, r.found) for r in got) == [(i, -2 if i % 3 == 0 else 2 * i) for i in range(4000)]
+
+
+def test_empty_tables_give_empty_results(spark, bpe):
+    docs, vectors = spark.createDataFrame([], DOCS), spark.createDataFrame([], "vec_id long, embedding array<double>")
+    items = decontamination.question_and_answer(spark.createDataFrame([], "item_id long, text string"))
+    found = [
+        docs.select(url_filter.judge_urls(spark, [("block", "net/")], "text")),
+        language_model.score_texts(docs, F.lit(True)),
+        docs.select(byte_bpe.encode_checked(bpe, "text")),
+        neighbours.nearest_neighbours(vectors, F.col("vec_id") % 2 == 0),
+        licenses.find_licenses(docs, licenses.license_templates(spark)),
+        near_duplicates.near_duplicate_groups(docs),
+        docs.select(decontamination.leaked_items(docs, items)),
+    ]
+    assert all(result.isEmpty() for result in found)

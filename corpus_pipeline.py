@@ -33,11 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    keyed = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
-    groups = near_duplicate_groups(keyed, id_col="_key", shingle=4, most_bits=4)
-    kept = groups.where(F.col("_key") == F.col("component_id")).select(F.col("_key._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "row").alias("key")
+    groups = near_duplicate_groups(rows.select(key, "doc.text"), id_col="key", shingle=4, most_bits=4)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,12 +21,10 @@ def _search_windows(runs: DataFrame) -> DataFrame:
 def _cut_off_days(runs: DataFrame, archive: DataFrame) -> DataFrame:
     """(``run_id``, ``_day``) where a run's row cap dropped at least one of the day's matches."""
     capped = runs.where(F.col("max_rows") > 0)
-    keys = archive_keys(capped, archive)
-
-    def per_day(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("run_id", "_day").agg(F.count(F.lit(1)).alias(name))
-
-    matched, kept = per_day(match_runs(capped, keys), "_matched"), per_day(ranked_matches(capped, keys), "_kept")
+    keys = archive_keys(capped, archive, keep=["id"])
+    found = match_runs(capped, keys)
+    matched = found.groupBy("run_id", "_day").agg(F.sum("_matched").alias("_matched"))
+    kept = ranked_matches(found, keys).groupBy("run_id", "_day").agg(F.count(F.lit(1)).alias("_kept"))
     return matched.join(kept, ["run_id", "_day"], "left").where(F.coalesce("_kept", F.lit(0)) < F.col("_matched")).select("run_id", "_day")
 
 

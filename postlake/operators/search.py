@@ -13,15 +13,18 @@ stay interchangeable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import day_window, has_hashtag, is_valid_tag, lower_tag_set, post_instant
-from postlake.operators.ranking import first_n, number_rows, prune_to_top_n, rank_all
+from postlake.operators.ranking import first_n, number_rows, rank_all
 from postlake.schemas import ARCHIVE_COLUMNS
 
 
 COUNTS = ["likeCount", "retweetCount", "replyCount", "quoteCount"]
+BLOCK_ROWS = 200
 
 
 def _version_order() -> list[Column]:
@@ -132,71 +135,83 @@ def accepted_runs(runs: DataFrame) -> DataFrame:
     return runs.where(is_valid_tag("search_tag"))
 
 
-def archive_keys(runs: DataFrame, archive: DataFrame) -> DataFrame:
-    """What a search needs of each archive row that carries a hashtag of some run, and a key to find it again.
+def archive_keys(runs: DataFrame, archive: DataFrame, keep: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
+    """The archive rows that carry a hashtag of some run, once per such hashtag, in blocks of their order.
 
-    ``_version`` numbers the rows of one post, best first, so (id, ``_version``) names a row and also
-    settles every tie behind instant and id. Few rows share an id, however popular a hashtag is.
+    Each hashtag's rows are numbered newest first (``_place``), and every ``BLOCK_ROWS`` of them form a
+    ``_block``. A block is small however popular its hashtag is, so it can be handed to each run that needs
+    it. ``_post`` holds the columns named in ``keep``.
     """
     tags = runs.select(F.lower("search_tag").alias("_tag")).distinct()
-    wanted = (
-        archive.select("id", F.explode(lower_tag_set("hashtags")).alias("_tag")).join(tags, "_tag", "left_semi").select("id").distinct()
+    day = F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd")
+    tagged = archive.where(day.isNotNull()).select("*", F.explode(lower_tag_set("hashtags")).alias("_tag")).join(tags, "_tag", "left_semi")
+    versions = Window.partitionBy("_tag", "id").orderBy(*_version_order())
+    posts = tagged.select(
+        "_tag", day.alias("_day"), F.col("lang").alias("_lang"), post_instant("date").alias("_instant"), F.col("id").alias("_id"),
+        F.row_number().over(versions).alias("_version"), F.struct(*keep).alias("_post"),
     )
-    versions = Window.partitionBy("id").orderBy(*_version_order())
-    return archive.join(wanted, "id", "left_semi").withColumn("_version", F.row_number().over(versions))
+    order = [F.col("_instant").desc_nulls_last(), F.col("_id").desc_nulls_last(), F.col("_version")]
+    numbered = number_rows(posts, ["_tag"], order, "_place").drop("_instant", "_id", "_version")
+    return numbered.withColumn("_block", F.floor((F.col("_place") - 1) / BLOCK_ROWS))
 
 
 def match_runs(runs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every (run, archive row) match of the given runs, before any cap.
+    """How many archive rows of each day and block match each run, before any cap, as ``_matched``.
 
     The window test is a range join, made an equi-join: each run is expanded
     into the days of its window (a feed run's open window ends at the
-    archive's last day), each archive row into its distinct lower-cased
-    hashtags, and the two meet on (tag, day). The join therefore emits only
-    true matches, never every post of a hot tag for every run of it. Rows hold
-    what ranking needs (``id``, ``_version``, ``_instant``) and the run's cap in
-    ``_cap`` (NULL for none), none of the post's text.
+    archive's last day) and meets the counts of its hashtag on (tag, day). A
+    popular hashtag's rows are thus counted once and not listed for every run of it.
+    ``_cap`` is the run's cap (NULL for none), ``_since`` and ``_end`` its first and last day.
     """
-    day = F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd")
-    a = keys.where(day.isNotNull()).select(
-        "id", "_version", post_instant("date").alias("_instant"), "lang", F.explode(lower_tag_set("hashtags")).alias("_tag"), day.alias("_day")
-    )
-    last_day = keys.agg(F.max(day)).scalar()
+    counts = keys.groupBy("_tag", "_day", "_lang", "_block").agg(F.count(F.lit(1)).alias("_matched"))
+    last_day = keys.agg(F.max("_day")).scalar()
     since = F.try_to_date("since_date", "yyyy-MM-dd")
     is_search = F.col("mode") == F.lit("search")
     end = F.when(is_search, F.date_sub(F.try_to_date("until_date", "yyyy-MM-dd"), 1)).otherwise(last_day)
-    days = F.when(since <= end, F.sequence(since, end, F.expr("INTERVAL 1 DAY")))
     r = runs.select(
         F.col("run_id"),
         F.lower("search_tag").alias("_tag"),
         F.when(is_search, F.col("lang")).alias("_run_lang"),
         is_search.alias("_is_search"),
         F.when(F.col("max_rows") > 0, F.col("max_rows")).alias("_cap"),
-        F.explode(days).alias("_day"),
+        since.alias("_since"),
+        end.alias("_end"),
     )
-    matched = a.join(r, ["_tag", "_day"]).where(~F.col("_is_search") | (F.col("lang") == F.col("_run_lang")))
-    return matched.select("run_id", "id", "_version", "_instant", "_day", "_cap")
+    days = F.when(F.col("_since") <= F.col("_end"), F.sequence("_since", "_end", F.expr("INTERVAL 1 DAY")))
+    return counts.join(r.withColumn("_day", F.explode(days)), ["_tag", "_day"]).where(_lang_fits(F.col("_lang")))
 
 
-def ranked_matches(runs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The matches that each run keeps, with their ``rank`` in it: (``run_id``, ``rank``, ``id``, ``_version``, ``_day``, ``_cap``).
+def _lang_fits(lang: Column) -> Column:
+    return ~F.col("_is_search") | (lang == F.col("_run_lang"))
 
-    The per-run cap is applied by a salted top-k (exact) and the survivors are
-    numbered per run by range partitioning, so neither a hot tag nor an
-    uncapped run lands in one task.
+
+def ranked_matches(matched: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that each run keeps, with their ``rank`` in it: (``run_id``, ``rank``, ``_day``, ``_post``).
+
+    ``matched`` is what :func:`match_runs` counted. The counts tell how many matches of a run lie in earlier
+    blocks, so each block is ranked by itself, and blocks behind a run's cap are never joined. Nothing
+    is sorted or shuffled per match, only per archive row and per block of a run.
     """
-    order = [F.col("_instant").desc_nulls_last(), F.col("id").desc_nulls_last(), F.col("_version")]
-    pruned = prune_to_top_n(match_runs(runs, keys), ["run_id"], order, F.col("_cap"))
-    ranked = number_rows(pruned, ["run_id"], order)
-    return ranked.where(F.col("_cap").isNull() | (F.col("rank") <= F.col("_cap"))).drop("_instant")
+    run = ["run_id", "_tag", "_run_lang", "_is_search", "_cap", "_since", "_end"]
+    earlier = Window.partitionBy("run_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # a row per block
+    needed = (
+        matched.groupBy(*run, "_block")
+        .agg(F.sum("_matched").alias("_matched"))
+        .withColumn("_before", F.coalesce(F.sum("_matched").over(earlier), F.lit(0)))
+        .where(F.col("_cap").isNull() | (F.col("_before") < F.col("_cap")))
+    )
+    blocks = keys.groupBy("_tag", "_block").agg(F.array_sort(F.collect_list(F.struct("_place", "_day", "_lang", "_post"))).alias("_rows"))
+    hits = F.filter("_rows", lambda x: x["_day"].between(F.col("_since"), F.col("_end")) & _lang_fits(x["_lang"]))
+    ranked = needed.join(blocks, ["_tag", "_block"]).select("run_id", "_cap", "_before", F.posexplode(hits).alias("_at", "_row"))
+    rank = (F.col("_before") + F.col("_at") + 1).cast("int")
+    return ranked.where(F.col("_cap").isNull() | (rank <= F.col("_cap"))).select("run_id", rank.alias("rank"), "_row._day", "_row._post")
 
 
-def search_runs(runs: DataFrame, archive: DataFrame) -> DataFrame:
+def search_runs(runs: DataFrame, archive: DataFrame, keep: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
     """Run every given fetch run's search over the archive in one job.
 
-    Posts are matched and ranked by narrow keys; only the kept ones fetch their
-    other columns, in one join. Output: ``run_id``, ``rank`` and the archive columns.
+    Output: ``run_id``, ``rank`` and the archive columns in ``keep``.
     """
-    keys = archive_keys(runs, archive)
-    kept = ranked_matches(runs, keys).select("run_id", F.col("rank").cast("int"), "id", "_version")
-    return kept.join(keys, ["id", "_version"]).select("run_id", "rank", *ARCHIVE_COLUMNS)
+    keys = archive_keys(runs, archive, keep)
+    return ranked_matches(match_runs(runs, keys), keys).select("run_id", "rank", "_post.*")

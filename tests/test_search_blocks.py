@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from postlake.operators.search import archive_keys, match_runs, search_runs
+from postlake.plans import landing
 from postlake.schemas import ARCHIVE_POST, FETCH_RUN
 
 LANGS = ["pt", "en", None]
@@ -39,3 +41,12 @@ def test_matches_of_a_popular_hashtag_are_counted_and_not_listed_per_run(spark):
     runs = spark.createDataFrame([_run(i, "2024-12-01", None, None, 5, "feed") for i in range(40)], FETCH_RUN)
     matched = match_runs(runs, archive_keys(runs, _archive(spark, 1200), keep=["id"])).collect()
     assert sum(r["_matched"] for r in matched) == 40 * 1200 and len(matched) <= 40 * 4 * 3 * 6
+
+
+def test_a_run_replaced_within_its_batch_is_searched_but_leaves_no_files(spark, work):
+    runs = spark.createDataFrame([_run(1, "2024-12-01", None, None, 9, "feed"), _run(2, "2024-12-01", None, None, 4, "feed"), _run(3, "2030-01-01", None, None, 4, "feed", "HOT")], FETCH_RUN)
+    landing.land_search_results(spark, runs, _archive(spark, 20), work, replaced=False)
+    assert {f.name for f in Path(landing.landing_path(work).removeprefix("file:")).glob("*/*/run_id=*")} == {"run_id=2"}
+    manifest = spark.read.schema(landing.MANIFEST).parquet(landing.manifest_path(work)).collect()
+    assert {r.run_id: (r.found_rows, r.landed_rows) for r in manifest} == {1: (9, 0), 2: (4, 4), 3: (0, 0)}
+    assert sorted(r.id for r in landing.read_current_landing(spark, work).collect()) == sorted(sorted(range(20), key=_instant)[-4:])

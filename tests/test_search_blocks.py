@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from postlake.operators.coverage import missing_search_windows
 from postlake.operators.search import archive_keys, match_runs, search_runs
 from postlake.plans import landing
 from postlake.schemas import ARCHIVE_POST, FETCH_RUN
@@ -50,3 +51,9 @@ def test_a_run_replaced_within_its_batch_is_searched_but_leaves_no_files(spark,
     manifest = spark.read.schema(landing.MANIFEST).parquet(landing.manifest_path(work)).collect()
     assert {r.run_id: (r.found_rows, r.landed_rows) for r in manifest} == {1: (9, 0), 2: (4, 4), 3: (0, 0)}
     assert sorted(r.id for r in landing.read_current_landing(spark, work).collect()) == sorted(sorted(range(20), key=_instant)[-4:])
+
+
+def test_days_cut_off_by_a_cap_are_missing(spark):
+    runs = spark.createDataFrame([_run(1, "2024-12-01", "2024-12-05", "pt", 250), _run(2, "2024-12-01", "2024-12-02", "pt", 9000)], FETCH_RUN)
+    missing = missing_search_windows(runs, _archive(spark, 1200)).collect()
+    assert [(str(r.since_date), str(r.until_date), r.days) for r in missing] == [("2024-12-02", "2024-12-03", 1)]

@@ -73,3 +73,8 @@ def test_batch_search_joins_on_tag_and_day(spark, small_lake, capsys):
 def test_top_n_ranks_inside_salted_sub_groups(spark, small_lake, capsys):
     plan = _plan(reports.top_users_by_tag(spark, small_lake), capsys)
     assert re.search(r"hashpartitioning\(search_tag#\d+, _salt#\d+", plan)
+
+
+def test_near_duplicates_send_no_posts_to_every_executor(spark, small_lake, capsys):
+    plan = _plan(reports.near_duplicate_posts(spark, small_lake), capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

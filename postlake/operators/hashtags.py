@@ -117,9 +117,11 @@ def tag_word_cloud(bronze: DataFrame, n: int = 30) -> DataFrame:
     many tags there are for each tag that uses it. A word that every tag uses weighs nothing and is
     left out. Ties go to the smaller word.
     """
-    texts = bronze.where(F.col("post_id").isNotNull() & F.col("text").isNotNull()).select("search_tag", "post_id", "text").distinct()
+    texts = bronze.where(F.col("post_id").isNotNull() & F.col("text").isNotNull()).select("search_tag", "post_id", "text")
+    # A post's texts are brought together before they are cut into words, as the words take up far more memory.
+    posts = texts.groupBy("search_tag", "post_id").agg(F.array_join(F.collect_set("text"), "\n").alias("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace("text", _NO_WORDS, " ")), F.lit(_WORD), 0))
-    counts = texts.select("search_tag", "post_id", F.explode(words).alias("word")).distinct().groupBy("search_tag", "word").agg(F.count(F.lit(1)).alias("posts"))
+    counts = posts.select("search_tag", F.explode(words).alias("word")).groupBy("search_tag", "word").agg(F.count(F.lit(1)).alias("posts"))
     used = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_tags"))
     every = texts.agg(F.count_distinct("search_tag")).scalar()
     weighed = counts.join(used, "word").where(F.col("_tags") < every).withColumn("weight", F.col("posts") * F.ln(every / F.col("_tags")))

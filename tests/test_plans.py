@@ -78,3 +78,9 @@ def test_top_n_ranks_inside_salted_sub_groups(spark, small_lake, capsys):
 def test_near_duplicates_send_no_posts_to_every_executor(spark, small_lake, capsys):
     plan = _plan(reports.near_duplicate_posts(spark, small_lake), capsys)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_word_cloud_shuffles_texts_and_not_every_word_of_every_post(spark, small_lake, capsys):
+    plan = _plan(reports.tag_word_cloud(spark, small_lake), capsys)
+    assert re.search(r"hashpartitioning\(search_tag#\d+, post_id#\d+L?, ", plan)
+    assert not re.search(r"hashpartitioning\([^)]*post_id#\d+L?, word#", plan)

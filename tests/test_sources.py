@@ -87,3 +87,10 @@ def reports_leaderboard_rows(spark, root):
     from postlake.plans import reports
 
     return reports.tag_leaderboard(spark, root).count()
+
+
+def test_landed_files_are_compressed_and_read_back(spark, work):
+    run = _runs(spark, [(1, "Marolada", "2024-12-01", "2025-01-01", "pt", 0, "search", dt.datetime(2025, 1, 1))])
+    landing.land_search_results(spark, run, _archive(spark), work)
+    posts = spark.read.text(landing.landing_path(work)).select("value", "_metadata.file_name").collect()
+    assert len(posts) == 5 and all(p["file_name"].endswith(".json.gz") and p["value"].startswith("{") for p in posts)

@@ -2,12 +2,11 @@
 
 Words fall into classes: each of the most frequent words is one, the end of a text is one, and rare
 words share classes by their ending, which tells languages and word forms apart. The number of words
-with a class of their own grows with the cube root of the corpus, and the pairs drawn for training
-and the training steps grow with it. Given the class
-before, the model predicts a vector by a linear map of that class's embedding; a class's score is
+with a class of their own grows with the cube root of the corpus, and the training steps grow with
+it. Given the class before, the model predicts a vector by a linear map of that class's embedding; a class's score is
 the product of its own vector with the prediction, plus a bias. Training is by noise-contrastive
 estimation: tell observed pairs of classes from pairs whose second class is drawn from the overall
-counts. The pairs are counted over every training text. Afterwards matrix products give all
+counts. The pairs are counted over every training text, and all of the counts train the model. Afterwards matrix products give all
 scores, by which each class before is normalised exactly. Within a class a word has its add-one smoothed share, so the
 probabilities of all words add up to 1.
 
@@ -33,7 +32,6 @@ from postlake.llm.words import slices, word_pieces
 ENDINGS = 255  # classes of rare words, from 1; class 0 is the end of a text
 OWN = 5  # words with a class of their own, from 1 + ENDINGS, for each unit of the cube root of the corpus's tokens
 STEPS = 4  # training steps for each class
-DRAWS = 2048  # pairs drawn for each class
 KNOWN = 50_000
 
 
@@ -59,11 +57,11 @@ def _sequences(column: pa.Array, classes: _Classes) -> Iterator[np.ndarray]:
         yield np.concatenate([*found, np.zeros(1, np.int64)])
 
 
-def _drawn_pairs(texts: DataFrame, own: list[bytes], classes: int, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes before, classes after and how often to train on each pair.
+def _pair_counts(texts: DataFrame, own: list[bytes], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes before, classes after and how often they follow each other in the texts.
 
-    Pairs are counted over all texts; a text begins after an end. Of each count about ``share`` is
-    drawn, rounded up or down at random so that the draws follow the counts.
+    A text begins after an end. There are at most as many pairs as the square of the number of classes,
+    which grows more slowly than the texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +72,7 @@ def _drawn_pairs(texts: DataFrame, own: list[bytes], classes: int, share: float)
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["pair", "n"])
 
     counts = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    chance = F.pmod(F.xxhash64("pair"), F.lit(1 << 20)) / (1 << 20)
-    rows = counts.select("pair", F.floor(F.col("n") * share + chance).alias("n")).where("n > 0").toArrow().sort_by("pair")
+    rows = counts.toArrow().sort_by("pair")
     return *np.divmod(rows["pair"].to_numpy(), classes), rows["n"].to_numpy()
 
 
@@ -221,7 +218,7 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", id_
     within = np.zeros(len(base))
     within[1 + len(own) :] = base[1 + len(own) :] - spread[rest]
     scorer = _Scorer(
-        following=fit_log_bilinear(*_drawn_pairs(training, own, n_classes, min(1.0, DRAWS * n_classes / max(1, tokens))), n_classes),
+        following=fit_log_bilinear(*_pair_counts(training, own, n_classes), n_classes),
         known={word: i + 1 for i, (word, _) in enumerate(frequent)},
         classes=classes,
         within=within,

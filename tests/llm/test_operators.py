@@ -408,3 +408,13 @@ def test_empty_tables_give_empty_results(spark, bpe):
         docs.select(decontamination.leaked_items(docs, items)),
     ]
     assert all(result.isEmpty() for result in found)
+
+
+def test_language_model_learns_from_every_count_of_a_pair(spark, monkeypatch):
+    seen = []
+    fit = language_model.fit_log_bilinear
+    monkeypatch.setattr(language_model, "fit_log_bilinear", lambda *given: seen.append(given) or fit(*given))
+    docs = spark.createDataFrame([(i, "a b " * 3000 + f"w{i}") for i in range(200)], "doc_id long, text string")
+    language_model.score_texts(docs, F.lit(True))
+    counts = seen[0][2]
+    assert counts.sum() == 200 * 6002 and counts.max() == 200 * 3000  # each word and each end follows something

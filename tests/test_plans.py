@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from postlake.plans import reports
+from postlake.plans import ingest, reports
+from postlake.schemas import POST
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -84,3 +85,9 @@ def test_word_cloud_shuffles_texts_and_not_every_word_of_every_post(spark, small
     plan = _plan(reports.tag_word_cloud(spark, small_lake), capsys)
     assert re.search(r"hashpartitioning\(search_tag#\d+, post_id#\d+L?, ", plan)
     assert not re.search(r"hashpartitioning\([^)]*post_id#\d+L?, word#", plan)
+
+
+def test_reading_bronze_does_not_gather_an_attempt_in_one_task(spark, work, capsys):
+    ingest.store_bronze(spark, spark.createDataFrame([], POST), work)
+    plan = _plan(ingest.read_bronze(spark, work), capsys)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan

@@ -18,6 +18,16 @@ def _search_windows(runs: DataFrame) -> DataFrame:
     return accepted_runs(runs).where((F.col("mode") == "search") & (since < until)).withColumns({"_since": since, "_until": until, "_tag": F.lower("search_tag")})
 
 
+def _one_run_for_each_search(windows: DataFrame) -> DataFrame:
+    """Runs of the same search cover the same days, so one of them stands for all.
+
+    A popular hashtag gains runs as well as posts, but its different windows are bounded by its days.
+    """
+    same = ["_tag", "lang", "_since", "_until", "max_rows", "mode"]
+    one = windows.groupBy(*same).agg(F.min("run_id").alias("run_id"), F.min("since_date").alias("since_date"), F.min("until_date").alias("until_date"))
+    return one.withColumn("search_tag", F.col("_tag"))
+
+
 def _cut_off_days(runs: DataFrame, archive: DataFrame) -> DataFrame:
     """(``run_id``, ``_day``) where a run's row cap dropped at least one of the day's matches."""
     capped = runs.where(F.col("max_rows") > 0)
@@ -35,7 +45,7 @@ def missing_search_windows(runs: DataFrame, archive: DataFrame) -> DataFrame:
     lower-cased. A tag's days reach from its first run's window to its last one's. Returns a row per
     longest stretch of missing days: ``search_tag``, ``since_date``, ``until_date`` (exclusive), ``days``.
     """
-    windows = _search_windows(runs)
+    windows = _one_run_for_each_search(_search_windows(runs))
 
     def days(since: str, until: str):
         return F.explode(F.sequence(F.col(since), F.date_sub(F.col(until), 1))).alias("_day")

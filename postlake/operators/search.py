@@ -144,12 +144,12 @@ def archive_keys(runs: DataFrame, archive: DataFrame, keep: Sequence[str] = ARCH
     """
     tags = runs.select(F.lower("search_tag").alias("_tag")).distinct()
     day = F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd")
-    tagged = archive.where(day.isNotNull()).select("*", F.explode(lower_tag_set("hashtags")).alias("_tag")).join(tags, "_tag", "left_semi")
-    versions = Window.partitionBy("_tag", "id").orderBy(*_version_order())
-    posts = tagged.select(
-        "_tag", day.alias("_day"), F.col("lang").alias("_lang"), post_instant("date").alias("_instant"), F.col("id").alias("_id"),
-        F.row_number().over(versions).alias("_version"), F.struct(*keep).alias("_post"),
-    )
+    versions = Window.partitionBy("id").orderBy(*_version_order())  # before a post is listed under each of its hashtags
+    stored = archive.where(day.isNotNull() & (F.size("hashtags") > 0)).withColumn("_version", F.row_number().over(versions))
+    posts = stored.select(
+        F.explode(lower_tag_set("hashtags")).alias("_tag"), day.alias("_day"), F.col("lang").alias("_lang"), post_instant("date").alias("_instant"),
+        F.col("id").alias("_id"), "_version", F.struct(*keep).alias("_post"),
+    ).join(tags, "_tag", "left_semi")
     order = [F.col("_instant").desc_nulls_last(), F.col("_id").desc_nulls_last(), F.col("_version")]
     numbered = number_rows(posts, ["_tag"], order, "_place").drop("_instant", "_id", "_version")
     return numbered.withColumn("_block", F.floor((F.col("_place") - 1) / BLOCK_ROWS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from postlake.operators import coverage
 from postlake.operators.coverage import missing_search_windows
 from postlake.operators.search import archive_keys, match_runs, search_runs
 from postlake.plans import landing
@@ -57,3 +58,16 @@ def test_days_cut_off_by_a_cap_are_missing(spark):
     runs = spark.createDataFrame([_run(1, "2024-12-01", "2024-12-05", "pt", 250), _run(2, "2024-12-01", "2024-12-02", "pt", 9000)], FETCH_RUN)
     missing = missing_search_windows(runs, _archive(spark, 1200)).collect()
     assert [(str(r.since_date), str(r.until_date), r.days) for r in missing] == [("2024-12-02", "2024-12-03", 1)]
+
+
+def test_days_are_counted_once_for_all_runs_of_one_search(spark):
+    same = [_run(i, "2024-12-01", "2024-12-05", "pt", 250, tag=tag) for i, tag in enumerate(("hot", "HOT", "hot"))]
+    windows = coverage._one_run_for_each_search(coverage._search_windows(spark.createDataFrame([*same, _run(9, "2024-12-01", "2024-12-05", "pt", 9000)], FETCH_RUN)))
+    assert sorted(r.run_id for r in windows.collect()) == [0, 9]
+
+
+def test_versions_of_a_post_are_ordered_before_it_is_listed_by_hashtag(spark, capsys):
+    runs = spark.createDataFrame([_run(1, "2024-12-01", None, None, 5, "feed")], FETCH_RUN)
+    missing_search_windows(runs, _archive(spark, 5)).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(_tag" in line and ", id#" in line]
+    assert not shuffled

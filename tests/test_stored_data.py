@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from postlake.functions import is_valid_tag
 from postlake.operators.hashtags import approx_top_hashtags
 from postlake.plans import ingest, landing, refine, tag_files
@@ -27,6 +29,23 @@ def test_merge_keeps_rows_of_empty_and_backslash_tags(spark, work):
     assert {r.search_tag: r.rows for r in sizes} == {"": 2, "\\": 2, None: 2} and all(r.bytes > 0 for r in sizes)
 
 
+def _most_days_of_one_task(spark, work):
+    """The most tag-days that one task wrote; a file's name begins with its task's number."""
+    task = F.regexp_extract("file_path", r"part-(\d+)-[^/]*$", 1)
+    days = refine.read_silver(spark, work, with_files=True).groupBy(task).agg(F.count_distinct("search_tag"))
+    return max(r[1] for r in days.collect())
+
+
+def _hot_and_rare_tags(spark):
+    return spark.createDataFrame([_post("hot", i) for i in range(1400)] + [_post(f"rare{i}", i) for i in range(150)], POST)
+
+
+def test_a_merge_deals_the_folders_of_rare_tags_to_many_tasks(spark, work):
+    refine.merge_into_silver(spark, _hot_and_rare_tags(spark), work)
+    assert _most_days_of_one_task(spark, work) < 75
+    assert refine.read_silver(spark, work).count() == 1550
+
+
 def test_streams_with_checkpoints_of_one_name_keep_their_rows(spark, work):
     runs = spark.createDataFrame([(i, "alpha", "2024-12-01", None, None, None, "feed", dt.datetime(2025, 1, 1)) for i in (1, 2)], FETCH_RUN)
     for i in (1, 2):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,31 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _packed(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending buckets and how often each occurs, in about a quarter of their size as plain arrays."""
+    return zlib.compress(np.concatenate([np.diff(buckets, prepend=0), counts]).astype("<i4").tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets, and the share that each has in the text."""
+    steps, counts = np.frombuffer(zlib.decompress(packed), "<i4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int32), (counts / counts.sum()).astype(np.float32)
+
+
+def _in_order(texts: list[bytes], target: list[int]) -> list[int]:
+    """Positions of the packed texts by their content, whatever order they came in; few are unpacked at a time."""
+    starts = [_unpacked(text)[0][:16].tobytes() for text in texts]
+
+    def content(i: int) -> tuple[bytes, bytes, int]:
+        buckets, shares = _unpacked(texts[i])
+        return buckets.tobytes(), shares.tobytes(), target[i]
+
+    alike = groupby(sorted(range(len(texts)), key=starts.__getitem__), key=starts.__getitem__)
+    return [i for _, some in alike for i in sorted(some, key=content)]
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket shares of each sampled text, as a whole and as an excerpt of 1 to 24 words."""
+    """Buckets of each sampled text with their counts, as a whole and as an excerpt of 1 to 24 words."""
     for batch in batches:
         rows = []
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -57,16 +81,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             excerpt = subword_buckets(some[start : start + 1 + (seed >> 8) % 24], SIZES, BITS)[0]
             for counts in (whole, np.bincount(excerpt, minlength=1 << BITS)):
                 if len(buckets := np.flatnonzero(counts)):
-                    rows.append((language, seed % 4 == 0, buckets, counts[buckets] / counts.sum()))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([r[0] for r in rows], pa.string()),
-                pa.array([r[1] for r in rows], pa.bool_()),
-                pa.array([r[2].astype(np.int32) for r in rows], pa.list_(pa.int32())),
-                pa.array([r[3].astype(np.float32) for r in rows], pa.list_(pa.float32())),
-            ],
-            ["language", "kept_out", "buckets", "shares"],
-        )
+                    rows.append((language, seed % 4 == 0, _packed(buckets, counts[buckets])))
+        columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.bool_(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays(columns, ["language", "kept_out", "packed"])
 
 
 def fit_language_model(
@@ -101,13 +118,13 @@ def fit_language_model(
         known.where(picked)
         .dropDuplicates(["_lang", "_text"])
         .select("_lang", F.col("_text").cast("binary"))
-        .mapInArrow(_examples, "language string, kept_out boolean, buckets array<int>, shares array<float>")
+        .mapInArrow(_examples, "language string, kept_out boolean, packed binary")
         .toArrow()
     )
     target = [languages.index(x) for x in sample["language"].to_pylist()]
     kept_out = sample["kept_out"].to_pylist()
-    texts = [(np.asarray(b.values), np.asarray(s.values)) for b, s in zip(sample["buckets"], sample["shares"], strict=True)]
-    order = sorted(range(len(texts)), key=lambda i: (texts[i][0].tobytes(), texts[i][1].tobytes(), target[i]))
+    texts = sample["packed"].to_pylist()  # they stay packed, as the driver's memory holds them all
+    order = _in_order(texts, target)
     random = np.random.default_rng(7)
     embedding = random.normal(0, 1 / width, (1 << BITS, width)).astype(np.float32)
     weights = np.zeros((len(languages), width), np.float32)
@@ -116,7 +133,7 @@ def fit_language_model(
     steps, done = epochs * len(train), 0
     for _ in range(epochs):
         for i in random.permutation(train):
-            buckets, shares = texts[i]
+            buckets, shares = _unpacked(texts[i])
             hidden = shares @ embedding[buckets]
             logits = weights @ hidden + bias
             error = np.exp(logits - logits.max())
@@ -130,7 +147,7 @@ def fit_language_model(
             done += 1
     model = LanguageModel(languages, embedding @ weights.T, bias)
     held = [i for i in order if kept_out[i]] or order
-    sums = np.array([texts[i][1] @ model.table[texts[i][0]] for i in held])
+    sums = np.array([shares @ model.table[buckets] for buckets, shares in (_unpacked(texts[i]) for i in held)])
     truth, ones = np.array([target[i] for i in held]), np.ones(len(held))
 
     def loss(temperature: float) -> float:

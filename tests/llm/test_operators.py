@@ -418,3 +418,18 @@ def test_language_model_learns_from_every_count_of_a_pair(spark, monkeypatch):
     language_model.score_texts(docs, F.lit(True))
     counts = seen[0][2]
     assert counts.sum() == 200 * 6002 and counts.max() == 200 * 3000  # each word and each end follows something
+
+
+def test_the_language_sample_is_packed_without_loss_and_ordered_by_content():
+    rng = np.random.default_rng(3)
+    plain = []
+    for _ in range(40):
+        buckets = np.unique(np.concatenate([np.arange(30), rng.integers(30, 1 << 16, 2000)]))
+        plain.append((buckets, 1 + rng.poisson(0.4, len(buckets))))
+    plain.append(plain[0])
+    texts, target = [language._packed(*text) for text in plain], [1, *range(39), 0]
+    shares = [(buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)) for buckets, counts in plain]
+    for text, expected in zip(texts, shares, strict=True):
+        assert len(text) < 3 * len(expected[0])
+        assert all(np.array_equal(a, b) for a, b in zip(language._unpacked(text), expected, strict=True))
+    assert language._in_order(texts, target) == sorted(range(41), key=lambda i: (shares[i][0].tobytes(), shares[i][1].tobytes(), target[i]))

@@ -46,6 +46,12 @@ def test_a_merge_deals_the_folders_of_rare_tags_to_many_tasks(spark, work):
     assert refine.read_silver(spark, work).count() == 1550
 
 
+def test_a_rebuild_deals_the_folders_of_rare_tags_to_many_tasks(spark, work):
+    audit = refine.refresh_silver(spark, _hot_and_rare_tags(spark), work).first()
+    assert _most_days_of_one_task(spark, work) < 75
+    assert (audit.total_rows, audit.distinct_rows) == (1550, 1550)
+
+
 def test_streams_with_checkpoints_of_one_name_keep_their_rows(spark, work):
     runs = spark.createDataFrame([(i, "alpha", "2024-12-01", None, None, None, "feed", dt.datetime(2025, 1, 1)) for i in (1, 2)], FETCH_RUN)
     for i in (1, 2):
